@@ -1,0 +1,100 @@
+"""Exact, interpolated quantiles per group without gathering a group.
+
+``percentile`` keeps every distinct value of a group in one aggregation
+buffer, which a plant holding a third of a fleet's readings cannot afford.
+Here each quantile is found by distributed selection instead:
+
+1. per group, count the values and take min and max as the first bracket;
+2. while a bracket holds more than ``max_candidates`` distinct values, split it
+   into equal-width buckets, count each bucket in one aggregation and keep
+   only the buckets that hold the two ranks needed for interpolation;
+3. once a bracket holds few distinct values, rank them with a window.
+
+Each round is one pass with map-side partial counts; only per-(group,
+quantile) bracket rows (a few per group) are compared on the driver.
+Interpolation is linear at position q x (count - 1).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+MAX_CANDIDATES = 200_000
+BUCKETS = 1024
+MAX_ROUNDS = 12
+
+
+def exact_quartiles(long: DataFrame, keys: list[str], value: str, qs,
+                    max_candidates: int = MAX_CANDIDATES, buckets: int = BUCKETS) -> DataFrame:
+    """Return ``keys`` plus one column ``q<100q>`` per quantile (NULL for empty groups)."""
+    vals = long.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    qarr = F.array(*[F.lit(float(q)) for q in qs])
+    targets = _targets(vals, keys, qarr)
+    for _ in range(MAX_ROUNDS):
+        cand = vals.join(targets, keys, "inner").filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+        width = F.col("_hi") - F.col("_lo")
+        hist = (cand.withColumn("_b", F.when(width > 0, F.least(
+                    F.floor((F.col("_v") - F.col("_lo")) / width * buckets), F.lit(buckets - 1)))
+                    .otherwise(F.lit(0)))
+                    .groupBy(*keys, "_q", "_b")
+                    .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"),
+                         F.max("_v").alias("_bmax"), F.approx_count_distinct("_v").alias("_d")))
+        # Buckets are disjoint in value, so their distinct counts add up.
+        sizes = hist.groupBy(*keys, "_q").agg(F.sum("_d").alias("_distinct"))
+        worst = sizes.agg(F.max("_distinct")).first()[0]
+        if worst is None or worst <= max_candidates:
+            break
+        targets = _narrow(targets, hist, keys)
+    return _finish(vals, targets, keys, qs)
+
+
+def _targets(vals: DataFrame, keys: list[str], qarr) -> DataFrame:
+    return (vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                    F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+                .select(*keys, "_n", "_lo", "_hi", F.explode(qarr).alias("_q"))
+                .withColumn("_pos", F.col("_q") * (F.col("_n") - 1))
+                .withColumn("_r1", F.floor("_pos").cast("long"))
+                .withColumn("_r2", F.least(F.col("_r1") + 1, F.col("_n") - 1))
+                .withColumn("_below", F.lit(0).cast("long")))
+
+
+def _narrow(targets: DataFrame, hist: DataFrame, keys: list[str]) -> DataFrame:
+    """Shrink each bracket to the buckets holding ranks r1 and r2."""
+    w = Window.partitionBy(*keys, "_q").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.withColumn("_cum", F.sum("_c").over(w))
+    joined = cum.join(targets.select(*keys, "_q", "_r1", "_r2", "_below"), [*keys, "_q"])
+    start = F.col("_below") + F.col("_cum") - F.col("_c")
+    end = F.col("_below") + F.col("_cum")
+    has1 = (F.col("_r1") >= start) & (F.col("_r1") < end)
+    has2 = (F.col("_r2") >= start) & (F.col("_r2") < end)
+    picked = joined.groupBy(*keys, "_q").agg(
+        F.min(F.when(has1, F.col("_bmin"))).alias("_lo"),
+        F.max(F.when(has2, F.col("_bmax"))).alias("_hi"),
+        F.min(F.when(has1, start)).alias("_below"))
+    return (targets.drop("_lo", "_hi", "_below").join(picked, [*keys, "_q"])
+                   .select(*keys, "_n", "_lo", "_hi", "_q", "_pos", "_r1", "_r2", "_below"))
+
+
+def _finish(vals: DataFrame, targets: DataFrame, keys: list[str], qs) -> DataFrame:
+    cand = (vals.join(targets, keys, "inner")
+                .filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+                .groupBy(*keys, "_q", "_v").agg(F.count(F.lit(1)).alias("_m")))
+    w = Window.partitionBy(*keys, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (cand.withColumn("_cum", F.sum("_m").over(w))
+                  .join(targets.select(*keys, "_q", "_pos", "_r1", "_r2", "_below"), [*keys, "_q"]))
+    start = F.col("_below") + F.col("_cum") - F.col("_m")
+    end = F.col("_below") + F.col("_cum")
+    picked = ranked.groupBy(*keys, "_q").agg(
+        F.min(F.when((F.col("_r1") >= start) & (F.col("_r1") < end), F.col("_v"))).alias("a"),
+        F.min(F.when((F.col("_r2") >= start) & (F.col("_r2") < end), F.col("_v"))).alias("b"),
+        F.first("_pos").alias("_pos"), F.first("_r1").alias("_r1"))
+    t = F.col("_pos") - F.col("_r1")
+    diff = F.col("b") - F.col("a")
+    # Linear interpolation, evaluated from the nearer end as NumPy does.
+    interp = F.when(t >= 0.5, F.col("b") - diff * (F.lit(1.0) - t)).otherwise(F.col("a") + diff * t)
+    value = F.when(t == 0, F.col("a")).otherwise(interp)
+    wide = picked.groupBy(*keys).agg(*[
+        F.first(F.when(F.col("_q") == F.lit(float(q)), value), ignorenulls=True).alias(f"q{int(q * 100)}")
+        for q in qs])
+    return wide
