@@ -18,16 +18,6 @@ YEAR_FIRST = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 DAY_FIRST = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
-
-
-def _build(year: Column, month: Column, day: Column, hour: Column,
-           minute: Column, second: Column) -> Column:
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
-
-
 def reading_shape(text: Column) -> Column:
     """'year_first', 'day_first' or NULL, from the text's shape alone."""
     return (F.when(text.rlike(YEAR_FIRST), F.lit("year_first"))
@@ -35,13 +25,14 @@ def reading_shape(text: Column) -> Column:
 
 
 def parse_reading_time(text: Column) -> Column:
-    """timestamp_ntz of a reading-time text, or NULL when the text is invalid."""
-    year_first = _build(_part(text, YEAR_FIRST, 1), _part(text, YEAR_FIRST, 2),
-                        _part(text, YEAR_FIRST, 3), _part(text, YEAR_FIRST, 4),
-                        _part(text, YEAR_FIRST, 5), _part(text, YEAR_FIRST, 6))
-    day_first = _build(_part(text, DAY_FIRST, 3), _part(text, DAY_FIRST, 2),
-                       _part(text, DAY_FIRST, 1), _part(text, DAY_FIRST, 4),
-                       _part(text, DAY_FIRST, 5), F.lit(0))
+    """timestamp_ntz of a reading-time text, or NULL when the text is invalid.
+
+    The shape regex guards the text; Spark's strict datetime parser then
+    rejects impossible calendar values (31 June, hour 24, second 60). The
+    parse runs in the job's UTC session, so the wall-clock time is kept.
+    """
+    year_first = F.try_to_timestamp(text, F.lit("y-M-d H:m:s")).cast("timestamp_ntz")
+    day_first = F.try_to_timestamp(text, F.lit("d-M-y H:m")).cast("timestamp_ntz")
     return (F.when(text.rlike(YEAR_FIRST), year_first)
              .when(text.rlike(DAY_FIRST), day_first))
 

@@ -30,8 +30,10 @@ def exact_quartiles(long: DataFrame, keys: list[str], value: str, qs,
     """Return ``keys`` plus one column ``q<100q>`` per quantile (NULL for empty groups)."""
     vals = long.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     qarr = F.array(*[F.lit(float(q)) for q in qs])
-    targets = _targets(vals, keys, qarr)
-    for _ in range(MAX_ROUNDS):
+    targets = _targets(vals, keys, qarr).cache()
+    largest = targets.agg(F.max("_n")).first()[0]
+    rounds = 0 if largest is None or largest <= max_candidates else MAX_ROUNDS
+    for _ in range(rounds):
         cand = vals.join(targets, keys, "inner").filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
         width = F.col("_hi") - F.col("_lo")
         hist = (cand.withColumn("_b", F.when(width > 0, F.least(

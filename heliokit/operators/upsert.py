@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from heliokit import schemas
 from heliokit.functions.numeric import is_missing
+from heliokit.session import shared_root
 
 log = logging.getLogger(__name__)
 
@@ -81,9 +82,15 @@ def merge_into_keyed_table(spark: SparkSession, updates: DataFrame, table_path:
         current = current.join(touched, PARTITIONS, "left_semi")
         merged = (latest_readings(current.drop("reading_date").unionByName(batch.drop("reading_date")))
                   .withColumn("reading_date", F.to_date("DATE_TIME")))
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*PARTITIONS).parquet(table_path))
+        # The merge reads the partitions it replaces; a reliable checkpoint
+        # takes that read out of the plan before the overwrite.
+        shared_root(spark)
+        merged = merged.checkpoint(eager=True)
+    # Range partitioning keeps each plant-day in few files while still
+    # splitting a large plant-day across tasks by inverter.
+    laid_out = merged.repartitionByRange(*PARTITIONS, "SOURCE_KEY").sortWithinPartitions(*PARTITIONS)
+    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*PARTITIONS).parquet(table_path))
     log.info("merged update %s into %s", uuid.uuid4().hex[:8], table_path)
 
 

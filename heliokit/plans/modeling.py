@@ -69,8 +69,9 @@ def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scale_split_features(spark: SparkSession, tables_dir: str,
                          cut: dt.datetime = prepare.DEFAULT_CUT) -> DataFrame:
     """Scaled train and test rows plus stored per-plant state."""
+    gen, wea = raw_readings(spark, tables_dir)
     stages = StageStore(spark, new_run_dir(spark, "scale-split"))
-    return scale_stage(stages, feature_rows(spark, tables_dir), cut)
+    return scale_stage(stages, feature_stage(stages, clean.clean_merge(gen, wea)), cut)
 
 
 def publish_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,22 +16,36 @@ def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan whose files give fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, which
+    would then parse and pre-aggregate every row alone. Well-split inputs
+    (the normal case for large tables) are left untouched, so they pay no
+    extra shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw inverter readings: one row per delivery, as the loggers sent it."""
-    return spark.read.schema(schemas.GENERATION_RAW).parquet(
-        _path(tables_dir, "generation_readings"))
+    return spread(spark, spark.read.schema(schemas.GENERATION_RAW).parquet(
+        _path(tables_dir, "generation_readings")))
 
 
 def read_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw plant weather-sensor readings."""
-    return spark.read.schema(schemas.WEATHER_RAW).parquet(
-        _path(tables_dir, "weather_readings"))
+    return spread(spark, spark.read.schema(schemas.WEATHER_RAW).parquet(
+        _path(tables_dir, "weather_readings")))
 
 
 def read_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What-if forecast requests with their JSON bodies."""
-    return spark.read.schema(schemas.SCENARIO_RAW).parquet(
-        _path(tables_dir, "scenario_requests"))
+    return spread(spark, spark.read.schema(schemas.SCENARIO_RAW).parquet(
+        _path(tables_dir, "scenario_requests")))
 
 
 def read_scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
