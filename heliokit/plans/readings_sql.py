@@ -196,3 +196,34 @@ ranked AS (
   FROM g_parsed WHERE ts IS NOT NULL)
 SELECT DATE_TIME, PLANT_ID, SOURCE_KEY, DC_POWER, AC_POWER, DAILY_YIELD, TOTAL_YIELD, received_at
 FROM ranked WHERE rn = 1"""
+
+_QUALITY_ONE = """
+{src}_valid AS (SELECT * FROM {src}_parsed WHERE ts IS NOT NULL),
+{src}_distinct AS (SELECT DISTINCT ts, PLANT_ID, SOURCE_KEY, {cols} FROM {src}_valid),
+{src}_conflicts AS (
+  SELECT PLANT_ID, count(*) FILTER (WHERE n > 1) AS conflicting_keys
+  FROM (SELECT PLANT_ID, SOURCE_KEY, ts, count(*) AS n FROM {src}_distinct
+        WHERE NOT ({missing}) GROUP BY PLANT_ID, SOURCE_KEY, ts)
+  GROUP BY PLANT_ID),
+{src}_report AS (
+  SELECT '{name}' AS source, a.PLANT_ID, count(*) AS rows,
+         count(*) FILTER (WHERE a.ts IS NULL) AS bad_time_rows,
+         count(*) FILTER (WHERE a.ts IS NOT NULL AND ({missing})) AS missing_value_rows,
+         count(*) FILTER (WHERE a.ts IS NOT NULL)
+           - coalesce((SELECT count(*) FROM {src}_distinct d WHERE d.PLANT_ID = a.PLANT_ID), 0) AS repeat_rows,
+         coalesce(max(c.conflicting_keys), 0) AS conflicting_keys,
+         count(*) FILTER (WHERE a.ts IS NOT NULL AND ({negative})) AS negative_rows,
+         count(*) FILTER (WHERE a.ts IS NOT NULL AND received_at > a.ts + INTERVAL 1 HOUR) AS late_rows
+  FROM {src}_parsed a LEFT JOIN {src}_conflicts c ON a.PLANT_ID = c.PLANT_ID
+  GROUP BY a.PLANT_ID)"""
+
+READINGS_QUALITY_REPORT_SQL = CLEANED_READINGS_CTES + "," + _QUALITY_ONE.format(
+    src="g", name="generation", cols="DC_POWER, AC_POWER, DAILY_YIELD, TOTAL_YIELD",
+    missing="DC_POWER IS NULL OR isnan(DC_POWER) OR AC_POWER IS NULL OR isnan(AC_POWER) OR DAILY_YIELD IS NULL "
+            "OR isnan(DAILY_YIELD) OR TOTAL_YIELD IS NULL OR isnan(TOTAL_YIELD)",
+    negative="AC_POWER < 0 OR DC_POWER < 0") + "," + _QUALITY_ONE.format(
+    src="w", name="weather", cols="AMBIENT_TEMPERATURE, MODULE_TEMPERATURE, IRRADIATION",
+    missing="AMBIENT_TEMPERATURE IS NULL OR isnan(AMBIENT_TEMPERATURE) OR MODULE_TEMPERATURE IS NULL "
+            "OR isnan(MODULE_TEMPERATURE) OR IRRADIATION IS NULL OR isnan(IRRADIATION)",
+    negative="FALSE") + """
+SELECT * FROM g_report UNION ALL SELECT * FROM w_report"""
