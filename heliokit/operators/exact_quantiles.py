@@ -79,12 +79,13 @@ def _narrow(targets: DataFrame, hist: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _finish(vals: DataFrame, targets: DataFrame, keys: list[str], qs) -> DataFrame:
-    cand = (vals.join(targets, keys, "inner")
-                .filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-                .groupBy(*keys, "_q", "_v").agg(F.count(F.lit(1)).alias("_m")))
+    # Collapse to distinct values with their multiplicity before pairing
+    # them with the (few) quantile brackets of their group.
+    freq = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_m"))
+    cand = (freq.join(targets.select(*keys, "_q", "_lo", "_hi", "_pos", "_r1", "_r2", "_below"), keys, "inner")
+                .filter(F.col("_v").between(F.col("_lo"), F.col("_hi"))))
     w = Window.partitionBy(*keys, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (cand.withColumn("_cum", F.sum("_m").over(w))
-                  .join(targets.select(*keys, "_q", "_pos", "_r1", "_r2", "_below"), [*keys, "_q"]))
+    ranked = cand.withColumn("_cum", F.sum("_m").over(w))
     start = F.col("_below") + F.col("_cum") - F.col("_m")
     end = F.col("_below") + F.col("_cum")
     picked = ranked.groupBy(*keys, "_q").agg(
