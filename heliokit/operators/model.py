@@ -1,8 +1,8 @@
 """Pooled ordinary least squares and linear scoring.
 
-The fit aggregates the centred cross-product (covariance) matrix of the
-sixteen regressors and the target in one distributed pass; only that
-16 x 16 matrix reaches the driver, where a pseudo-inverse gives the
+The fit aggregates the centred cross-product matrix of the sixteen
+regressors and the target in distributed passes; only that 16 x 16
+matrix reaches the driver, where a pseudo-inverse gives the
 minimum-norm least-squares solution even for a singular design. The
 intercept then follows from the means.
 """
@@ -27,26 +27,34 @@ RELATIVE_EIGEN_CUTOFF = 1e-12
 
 def ols_fit(spark: SparkSession, train: DataFrame, features=tuple(schemas.MODEL_FEATURES),
             target: str = "AC_POWER") -> DataFrame:
-    """Fit target = intercept + sum(b_i x_i); return (term, coefficient) rows."""
+    """Fit target = intercept + sum(b_i x_i); return (term, coefficient) rows.
+
+    Pass one takes the means; pass two sums the centred cross-products
+    (plain double sums with map-side partial aggregation). Centring on the
+    exact means keeps the normal equations well conditioned.
+    """
     cols = list(features)
     k = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(target).alias("m_y")]
-    aggs += [F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)]
+    first = train.agg(F.count(F.lit(1)).alias("n"), F.avg(target).alias("m_y"),
+                      *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)]).first()
+    if not first or not first["n"]:
+        raise ValueError("no training rows to fit the model on")
+    means = np.array([first[f"m_{i}"] for i in range(k)])
+    centred = [F.col(c) - F.lit(float(means[i])) for i, c in enumerate(cols)]
+    y = F.col(target) - F.lit(float(first["m_y"]))
+    sums = []
     for i in range(k):
-        aggs.append(F.covar_pop(cols[i], target).alias(f"cy_{i}"))
+        sums.append(F.sum(centred[i] * y).alias(f"cy_{i}"))
         for j in range(i, k):
-            aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"c_{i}_{j}"))
-    row = train.agg(*aggs).first()
-    if not row or not row["n"]:
-        raise ValueError("no training rows to fit the model on")
+            sums.append(F.sum(centred[i] * centred[j]).alias(f"c_{i}_{j}"))
+    row = train.agg(*sums).first()
     cov = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
             cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"]
     cy = np.array([row[f"cy_{i}"] for i in range(k)])
-    means = np.array([row[f"m_{i}"] for i in range(k)])
     beta = _min_norm_solve(cov, cy)
-    intercept = float(row["m_y"] - means @ beta)
+    intercept = float(first["m_y"] - means @ beta)
     terms = [("intercept", intercept)] + [(c, float(b)) for c, b in zip(cols, beta)]
     return spark.createDataFrame(terms, schemas.MODEL_TERMS)
 
