@@ -140,18 +140,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     shingle are one shingle; null, empty and blank texts have fingerprint 0 and
     are linked like any other. Groups are what links of at most RADIUS bits connect.
 
-    Returns doc_id, fingerprint (long), component_id (the group's smallest doc_id,
+    Returns doc_id, version (``hash(text)``), fingerprint (long), component_id (the group's smallest doc_id,
     null if it has none) and component_print (a fingerprint that names the group).
     """
     def run(batches):
         for batch in batches:
             for part in text_slices(batch):
                 values = fingerprints(part.data, part.starts, shingle_words)
-                yield pa.RecordBatch.from_arrays([part.rows.column("doc_id"), pa.array(values.view(np.int64))],
-                                                 names=["doc_id", "print"])
+                yield pa.RecordBatch.from_arrays([*part.rows.select(["doc_id", "version"]).columns, pa.array(values.view(np.int64))],
+                                                 names=["doc_id", "version", "print"])
 
-    prints = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                    .mapInArrow(run, "doc_id long, print long"), "fingerprints")
+    prints = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
+                    .mapInArrow(run, "doc_id long, version int, print long"), "fingerprints")
     kinds = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     masks = F.array(*(F.lit(signed(~sum(0xFF << 8 * b for b in pair) & (1 << 64) - 1)) for pair in LEFT_OUT))
     files = (kinds.select("print", F.posexplode(masks).alias("file", "mask"))
@@ -163,7 +163,19 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
                .select("print", "first", F.coalesce("component", "print").alias("component_print")))
     firsts = grouped.groupBy("component_print").agg(F.min("first").alias("component_id"))
     return (prints.join(grouped.join(firsts, "component_print").drop("first"), "print")
-            .select("doc_id", F.col("print").alias("fingerprint"), "component_id", "component_print"))
+            .select("doc_id", "version", F.col("print").alias("fingerprint"), "component_id", "component_print"))
+
+
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """The document with the smallest doc_id of each near-duplicate group, all columns as they were.
+
+    Of several rows with that id, one stays.
+    """
+    groups = near_duplicate_groups(documents)
+    chosen = groups.groupBy("component_print").agg(F.min(F.struct("doc_id", "version")).alias("chosen")).select("chosen")
+    rows = documents.select(F.struct(*(documents[f"`{c}`"] for c in documents.columns)).alias("document"),
+                            F.struct(documents["doc_id"].cast("long").alias("doc_id"), F.hash(documents["text"]).alias("version")).alias("key"))
+    return rows.join(chosen, rows["key"] == chosen["chosen"], "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
