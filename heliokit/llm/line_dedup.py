@@ -3,12 +3,14 @@
 Two lines within MAX_EDITS edits share one of MAX_EDITS + 1 segments. Each line is
 filed under its own segments and, for shorter partners, under the parts of itself
 that can equal a partner's segments; which parts those are depends on both lengths.
-Lines that meet under a key are verified by a banded, bit-parallel edit distance.
-Everything is built from Spark's own functions.
+Lines that meet under a key are verified by an edit distance that looks only at the
+band around the diagonal. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,11 @@ from heliokit.llm.storage import stored
 
 MAX_EDITS = 1
 MIN_CHARS = 24
-PIECES = 8
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, though lambdas in ``use`` read it at every step."""
+    return F.transform(F.array(value), use)[0]
 
 
 def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
@@ -34,59 +40,22 @@ def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def mostly_equal(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether all but ``max_edits`` of a's PIECES pieces stand in b, moved by that many characters at most.
-
-    A cheap test that every pair within ``max_edits`` edits passes.
-    """
-    hits = F.lit(0)
-    for i in range(PIECES):
-        start = F.floor(F.length(a) * i / PIECES).cast("int")
-        size = F.floor(F.length(a) * (i + 1) / PIECES).cast("int") - start
-        piece = F.substring(a, start + 1, size)
-        hit = F.lit(False)
-        for shift in range(-max_edits, max_edits + 1):
-            hit = hit | ((start + shift >= 0) & (F.substring(b, start + 1 + shift, size) == piece))
-        hits = hits + hit.cast("int")
-    return hits >= PIECES - max_edits
+def common_prefix(a: Column, b: Column) -> Column:
+    """How many characters two texts have in common at the start, found by halving steps."""
+    def longer(n: Column, step: Column) -> Column:
+        fits = n + step <= F.least(F.length(a), F.length(b))
+        return n + F.when(fits & (F.substring(a, n + 1, step) == F.substring(b, n + 1, step)), step).otherwise(0)
+    return F.aggregate(F.array(*(F.lit(1 << k) for k in range(20, -1, -1))), F.lit(0), longer)
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether the edit distance of two texts is at most ``max_edits``.
-
-    Only cells near the diagonal of the distance table matter. Row e of the state
-    has one bit for each diagonal of that band, set if ``e`` edits reach it; one
-    code point of ``a`` moves all diagonals at once by shifts, ands and ors.
-    """
-    band = 2 * max_edits + 1
-    inside = (1 << band) - 1
-    to, of = F.split(b, ""), F.split(a, "")
-
-    def advance(state: Column, step: Column) -> Column:
-        sign = F.get(step["of"], F.lit(0))
-        matches = F.lit(0)
-        for d in range(band):
-            matches = matches.bitwiseOR(F.when(F.get(step["to"], F.lit(d)) == sign, 1 << d).otherwise(0))
-        rows = []
-        for e in range(max_edits + 1):
-            row = state[f"r{e}"].bitwiseAND(matches)
-            if e:
-                below = state[f"r{e - 1}"]
-                row = (row.bitwiseOR(below).bitwiseOR(F.shiftright(below, 1))
-                       .bitwiseOR(F.shiftleft(rows[-1], 1)).bitwiseAND(F.lit(inside)))
-            rows.append(row)
-        return F.struct(*(r.alias(f"r{e}") for e, r in enumerate(rows)))
-
-    # Before the first sign, e insertions reach the e diagonals above the main one.
-    begin = F.struct(*(F.lit(sum(1 << max_edits + d for d in range(e + 1))).alias(f"r{e}") for e in range(max_edits + 1)))
-    padded = F.concat(F.array_repeat(F.lit(""), max_edits), to, F.array_repeat(F.lit(""), max_edits))
-    steps = F.transform(F.sequence(F.lit(1), F.length(a)), lambda i: F.struct(
-        F.slice(of, i, 1).alias("of"), F.slice(padded, i, band).alias("to")))
-    last = F.length(b) - F.length(a)
-    reached = F.aggregate(steps, begin, advance)[f"r{max_edits}"]
-    return (F.when(F.length(a) == 0, F.length(b) <= max_edits)
-            .when(F.abs(last) > max_edits, False)
-            .otherwise(F.getbit(reached.cast("long"), last + max_edits) == 1))
+    """Whether two texts are within ``max_edits`` edits. Only what differs between their common ends is compared."""
+    def rest(x: Column, n: Column) -> Column:
+        return F.reverse(F.substring(x, n + 1, F.length(x)))
+    ends = bind(common_prefix(a, b), lambda n: F.struct(rest(a, n).alias("a"), rest(b, n).alias("b")))
+    middle = bind(ends, lambda e: bind(common_prefix(e["a"], e["b"]), lambda n: F.levenshtein(
+        rest(e["a"], n), rest(e["b"], n), max_edits)))
+    return (F.abs(F.length(a) - F.length(b)) <= max_edits) & (middle >= 0)
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -123,11 +92,12 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
              .select(F.split(text, "\n").alias("all"), F.explode("places").alias("at"))
              .select("at.h1", "at.h2", F.get("all", F.col("at.place")).alias("line")))
     texts = stored(texts.dropDuplicates(["h1", "h2"]), "met-texts")
-    one, two = met.join(texts, ["h1", "h2"]).alias("one"), met.join(texts, ["h1", "h2"]).alias("two")
+    # Few bytes but many comparisons: a fixed number of partitions keeps Spark from joining them in one task.
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = met.join(texts, ["h1", "h2"]).repartition(parts, "key")
+    one, two = met.alias("one"), met.alias("two")
     near = (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.first") < F.col("two.first"))
-                     & (F.abs(F.length("one.line") - F.length("two.line")) <= max_edits)
-                     & mostly_equal(F.col("one.line"), F.col("two.line"), max_edits))
-            .where(within_edits(F.col("one.line"), F.col("two.line"), max_edits))
+                     & within_edits(F.col("one.line"), F.col("two.line"), max_edits))
             .select("two.h1", "two.h2").distinct().withColumn("near", F.lit(True)))
 
     fates = (lines.groupBy("h1", "h2").agg(F.min(first).alias("first"), F.count("*").alias("copies"))
@@ -136,7 +106,8 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
             .where(F.col("near") | ~first.eqNullSafe(F.col("first")))
             .groupBy("doc_id", "version").agg(F.collect_set("place").alias("gone")))
     split = F.split(text, "\n")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("gone")), lambda i: F.get(split, i))
+    places = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("gone"))
+    kept = bind(split, lambda all_lines: F.transform(places, lambda i: F.get(all_lines, i)))
     return (rows.join(gone, same(rows, gone, ["doc_id", "version"]), "left")
             .select(F.when(F.col("gone").isNull(), F.col("document"))
                     .otherwise(F.col("document").withField("text", F.array_join(kept, "\n"))).alias("document"),

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from heliokit.llm.line_dedup import MIN_CHARS, drop_repeated_lines, mostly_equal, segment_keys, within_edits
+from heliokit.llm.line_dedup import MIN_CHARS, drop_repeated_lines, segment_keys, within_edits
 
 
 def distance(a: str, b: str) -> int:
@@ -30,19 +30,17 @@ def edited(rng, line: str, edits: int) -> str:
 @pytest.mark.parametrize("edits", [1, 2])
 def test_verification_and_keys(spark, edits):
     rng = random.Random(edits)
-    pairs = [("", ""), ("", "a"), ("a", ""), ("", "abc"), ("abc", "")]
+    pairs = [("", ""), ("", "a"), ("a", ""), ("", "abc"), ("abc", ""), ("aaa", "aa"), ("abab", "ababab")]
     for _ in range(1500):
         a = "".join(rng.choice("abé") for _ in range(rng.randint(8, 40)))
         pairs.append((a, edited(rng, a, rng.randint(0, 4))))
     a, b = F.col("a"), F.col("b")
     out = spark.createDataFrame(pairs, "a string, b string").select(
-        "a", "b", within_edits(a, b, edits).alias("near"), mostly_equal(a, b, edits).alias("mostly"),
-        F.arrays_overlap(segment_keys(a, F.length(a), edits), segment_keys(b, F.length(b), edits)).alias("met")).collect()
+        "a", "b", within_edits(a, b, edits).alias("near"), F.arrays_overlap(segment_keys(a, F.length(a), edits), segment_keys(b, F.length(b), edits)).alias("met")).collect()
     for r in out:
-        near = distance(r.a, r.b) <= edits
-        assert r.near == near, (r.a, r.b)
-        if near and min(len(r.a), len(r.b)) >= 8:
-            assert r.met and r.mostly, (r.a, r.b)
+        assert r.near == (distance(r.a, r.b) <= edits), (r.a, r.b)
+        if r.near and min(len(r.a), len(r.b)) >= 8:
+            assert r.met, (r.a, r.b)
 
 
 def test_lines_equal_brute_force(spark):
