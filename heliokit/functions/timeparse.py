@@ -35,17 +35,3 @@ def parse_reading_time(text: Column) -> Column:
     day_first = F.try_to_timestamp(text, F.lit("d-M-y H:m")).cast("timestamp_ntz")
     return (F.when(text.rlike(YEAR_FIRST), year_first)
              .when(text.rlike(DAY_FIRST), day_first))
-
-
-def parse_timestamp(text: Column, fmt: str) -> Column:
-    """Parse text with one explicit datetime pattern; NULL when it does not fit."""
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
-
-
-def parse_timestamp_mixed(text: Column, formats: list[tuple[str, str]]) -> Column:
-    """Pick the pattern row by row: ``formats`` pairs a shape regex with a pattern."""
-    out = None
-    for shape, fmt in formats:
-        parsed = parse_timestamp(text, fmt)
-        out = F.when(text.rlike(shape), parsed) if out is None else out.when(text.rlike(shape), parsed)
-    return out

@@ -64,8 +64,12 @@ def clean_readings(raw: DataFrame, measures: list[str]) -> DataFrame:
 
 
 def clean_generation(raw: DataFrame) -> DataFrame:
-    """Cleaned inverter readings: seven columns, DATE_TIME as timestamp_ntz."""
-    return clean_readings(raw, schemas.GEN_MEASURES)
+    """Cleaned inverter readings: seven columns, DATE_TIME as timestamp_ntz.
+
+    Readings are dealt out by inverter before their times are parsed, and
+    deduplication works within that layout.
+    """
+    return clean_readings(raw.repartition("PLANT_ID", "SOURCE_KEY"), schemas.GEN_MEASURES)
 
 
 def clean_weather(raw: DataFrame) -> DataFrame:
@@ -129,8 +133,3 @@ def weather_join_raw(gen_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
     return gen.join(wea, ["DATE_TIME", "PLANT_ID"], "inner").select(
         "DATE_TIME", "PLANT_ID", "SOURCE_KEY_x", *schemas.GEN_MEASURES, "received_at_x",
         "SOURCE_KEY_y", *schemas.WEATHER_MEASURES, "received_at_y")
-
-
-def union_plants(*dfs: DataFrame) -> DataFrame:
-    """Stack per-plant tables by column name, keeping repeats."""
-    return reduce(lambda a, b: a.unionByName(b), dfs)

@@ -26,9 +26,9 @@ def _scope() -> Column:
              .otherwise(F.col("PLANT_ID").cast("string")).alias("scope"))
 
 
-def _r2(sse: Column, sst: Column) -> Column:
-    """1 - SSE/SST; with SST = 0 it is 1 for a perfect fit, else 0."""
-    return (F.when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+def _r2(sse: Column, sst: Column, constant: Column) -> Column:
+    """1 - SSE/SST; for constant actual values it is 1 for a perfect fit, else 0."""
+    return (F.when(constant, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
              .otherwise(F.lit(1.0) - sse / sst))
 
 
@@ -47,7 +47,7 @@ def metric_columns(y: str = "AC_POWER", p: str = "predicted_AC_POWER",
         "rows": n,
         "MAE": mae,
         "RMSE": F.sqrt(F.avg(e * e)),
-        "R2_Score": _r2(sse, sst),
+        "R2_Score": _r2(sse, sst, F.min(F.col(y)) == max_y),
         "Max_Capacity_kW": max_y,
         "Capacity_Accuracy_Percent": F.lit(100.0) * (F.lit(1.0) - ratio(mae, max_y)),
         "Volume_Accuracy_Percent": F.lit(100.0) * (F.lit(1.0) - ratio(F.sum(e), F.sum(F.col(y)))),

@@ -2,9 +2,9 @@
 
 The fit aggregates the centred cross-product matrix of the sixteen
 regressors and the target in distributed passes; only that 16 x 16
-matrix reaches the driver, where a pseudo-inverse gives the
-minimum-norm least-squares solution even for a singular design. The
-intercept then follows from the means.
+matrix reaches the driver, where a pseudo-inverse over columns of equal
+variance solves it even for a singular design. The intercept then follows
+from the means.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ def ols_fit(spark: SparkSession, train: DataFrame, features=tuple(schemas.MODEL_
     cols = list(features)
     k = len(cols)
     first = train.agg(F.count(F.lit(1)).alias("n"), F.avg(target).alias("m_y"),
-                      *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)]).first()
+                      *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)],
+                      *[(F.min(c) < F.max(c)).alias(f"varies_{i}") for i, c in enumerate(cols)]).first()
     if not first or not first["n"]:
         raise ValueError("no training rows to fit the model on")
     means = np.array([first[f"m_{i}"] for i in range(k)])
@@ -53,12 +54,22 @@ def ols_fit(spark: SparkSession, train: DataFrame, features=tuple(schemas.MODEL_
         for j in range(i, k):
             cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"]
     cy = np.array([row[f"cy_{i}"] for i in range(k)])
-    beta = _min_norm_solve(cov, cy)
+    varies = np.array([bool(first[f"varies_{i}"]) for i in range(k)])
+    beta = _solve_scaled(cov, cy, varies)
     intercept = float(first["m_y"] - means @ beta)
     terms = [("intercept", intercept)] + [(c, float(b)) for c, b in zip(cols, beta)]
     return spark.createDataFrame(terms, schemas.MODEL_TERMS)
 
 
+def _solve_scaled(cov: np.ndarray, cy: np.ndarray, varies: np.ndarray) -> np.ndarray:
+    """Solve cov @ b = cy with every column at unit variance, so that no column's
+    units decide which directions count as collinear. Constant columns get 0."""
+    beta = np.zeros(len(cy))
+    spread = np.sqrt(np.diag(cov)[varies])
+    beta[varies] = _min_norm_solve(cov[np.ix_(varies, varies)] / np.outer(spread, spread), cy[varies] / spread) / spread
+    return beta
+
+
 def _min_norm_solve(cov: np.ndarray, cy: np.ndarray) -> np.ndarray:
     """Minimum-norm solution of cov @ b = cy through its eigen-decomposition."""
     vals, vecs = np.linalg.eigh(cov)

@@ -19,7 +19,7 @@ DEFAULT_CUT = dt.datetime(2020, 6, 11, 0, 0, 0)
 
 def time_split(df: DataFrame, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Add ``split``: 'train' before ``cut``, 'test' from it on."""
-    return df.withColumn("split", F.when(F.col("DATE_TIME") < F.lit(cut).cast("timestamp_ntz"),
+    return df.withColumn("split", F.when(F.col("DATE_TIME") < F.lit(str(cut)).cast("timestamp_ntz"),
                                          F.lit("train")).otherwise(F.lit("test")))
 
 
@@ -41,18 +41,16 @@ def label_encode(df: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def scaler_fit(train: DataFrame, cols=tuple(schemas.SCALED_FEATURES)) -> DataFrame:
-    """Per plant, mean and population std of each column; a zero std scales by 1.
+    """Per plant, mean and population std of each column; a constant column scales by 1.
 
     One row per plant with ``<col>__mean`` and ``<col>__scale`` columns.
     """
     aggs = []
     for c in cols:
         aggs.append(F.avg(c).alias(f"{c}__mean"))
-        aggs.append(F.stddev_pop(c).alias(f"{c}__std"))
-    stats = train.groupBy("PLANT_ID").agg(*aggs)
-    return stats.select("PLANT_ID", *[x for c in cols for x in (
-        F.col(f"{c}__mean"),
-        F.when(F.col(f"{c}__std") == 0, F.lit(1.0)).otherwise(F.col(f"{c}__std")).alias(f"{c}__scale"))])
+        # Summed deviations of a constant column can differ from 0 by rounding.
+        aggs.append(F.when(F.min(c) == F.max(c), 1.0).otherwise(F.stddev_pop(c)).alias(f"{c}__scale"))
+    return train.groupBy("PLANT_ID").agg(*aggs)
 
 
 def scaler_long(stats: DataFrame, cols=tuple(schemas.SCALED_FEATURES)) -> DataFrame:

@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 KEY = ["PLANT_ID", "SOURCE_KEY", "DATE_TIME"]
 READING_COLUMNS = ["DATE_TIME", "PLANT_ID", "SOURCE_KEY", *schemas.GEN_MEASURES, "received_at"]
 PARTITIONS = ["PLANT_ID", "reading_date"]
+# Ties between deliveries go to the smallest value of each measure, in this order.
+TIE_ORDER = ["AC_POWER", "DC_POWER", "DAILY_YIELD", "TOTAL_YIELD"]
 _EPOCH = dt.datetime(1970, 1, 1)
 
 KEYED_SCHEMA = T.StructType(
@@ -41,7 +43,7 @@ def preference() -> Column:
                                F.col("received_at"))).alias("received"),
              sum((is_missing(F.col(c)).cast("int") for c in schemas.GEN_MEASURES),
                  F.lit(0)).alias("missing")]
-    for c in schemas.GEN_MEASURES:
+    for c in TIE_ORDER:
         miss = is_missing(F.col(c))
         parts += [miss.cast("int").alias(f"{c}_m"),
                   F.when(miss, F.lit(0.0)).otherwise(F.col(c)).alias(f"{c}_v"),
@@ -59,7 +61,9 @@ def _read_keyed(spark: SparkSession, table_path: str) -> DataFrame | None:
     try:
         return spark.read.schema(KEYED_SCHEMA).parquet(table_path).select(*READING_COLUMNS,
                                                                          "reading_date")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -67,11 +71,10 @@ def merge_into_keyed_table(spark: SparkSession, updates: DataFrame, table_path:
     """Upsert ``updates`` into the keyed table at ``table_path``.
 
     The table is partitioned by plant and reading date. Only partitions the
-    update touches are read (a semi-join the planner turns into partition
-    pruning), merged with the update, checkpointed to cut the read from the
-    plan, and written back with dynamic partition overwrite; untouched
-    partitions stay as they are. Re-applying an update is harmless, which
-    makes a retried streaming batch safe.
+    update's days cover are read, merged with the update, checkpointed to cut the
+    read from the plan, and written back with dynamic partition overwrite;
+    untouched partitions stay as they are. Re-applying an update is harmless.
+    A stop while partitions are being replaced can lose a plant-day's earlier rows.
     """
     batch = latest_readings(updates).withColumn("reading_date", F.to_date("DATE_TIME"))
     current = _read_keyed(spark, table_path)
@@ -79,7 +82,10 @@ def merge_into_keyed_table(spark: SparkSession, updates: DataFrame, table_path:
         merged = batch
     else:
         touched = batch.select(*PARTITIONS).distinct()
-        current = current.join(touched, PARTITIONS, "left_semi")
+        # Literal days let the scan skip all other partitions' files.
+        days = batch.agg(F.min("reading_date").alias("first"), F.max("reading_date").alias("last")).first()
+        current = (current.where(F.col("reading_date").between(F.lit(days["first"]), F.lit(days["last"])))
+                   .join(touched, PARTITIONS, "left_semi"))
         merged = (latest_readings(current.drop("reading_date").unionByName(batch.drop("reading_date")))
                   .withColumn("reading_date", F.to_date("DATE_TIME")))
         # The merge reads the partitions it replaces; a reliable checkpoint

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from heliokit import schemas
 from heliokit.operators import clean, features, model, prepare
-from heliokit.session import apply_job_conf
+from heliokit.session import apply_job_conf, new_run_dir
 from heliokit.sources import tables
+from heliokit.sources.stores import StageStore
 
 DEFAULT_PLANT_2 = 7310001
 
@@ -33,8 +34,12 @@ def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scaled_rows(spark: SparkSession, tables_dir: str, cut: dt.datetime = prepare.DEFAULT_CUT):
-    """(scaled, codes, stats) from the raw tables, as lazy plans."""
-    return prepare.scale_split(feature_rows(spark, tables_dir), cut)
+    """(scaled, codes, stats) from the raw tables.
+
+    The features are written once: the codes, the scaling and the rows all read them.
+    """
+    stages = StageStore(spark, new_run_dir(spark, "features"))
+    return prepare.scale_split(stages.table("features", lambda: feature_rows(spark, tables_dir)), cut)
 
 
 def stored_model(spark: SparkSession, tables_dir: str) -> dict[str, float]:

@@ -36,13 +36,9 @@ PREDICTION_COLUMNS = ["DATE_TIME", "PLANT_ID", "SOURCE_KEY", "AC_POWER", "SOURCE
 
 
 def feature_stage(stages: StageStore, merged: DataFrame) -> DataFrame:
-    """Write the feature table per plant and log the rows each rule removed."""
-    out = stages.table("features", lambda: features.build_features(merged),
+    """Write the feature table per plant."""
+    return stages.table("features", lambda: features.build_features(merged),
                        schema=FEATURES_SCHEMA, partition_by=["PLANT_ID"])
-    for r in features.cleaning_audit(merged).collect():
-        log.info("plant %s: %s outage rows removed, %s warm-up rows dropped, %s kept",
-                 r["PLANT_ID"], r["outage_rows"], r["warmup_rows"], r["kept_rows"])
-    return out
 
 
 def scale_stage(stages: StageStore, feats: DataFrame, cut: dt.datetime = prepare.DEFAULT_CUT) -> DataFrame:

@@ -31,7 +31,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet", **options) -> None:
     """Write ``df`` to ``path``, replacing earlier output there."""
-    writer = df.write.mode("overwrite").format(fmt).options(**options)
+    writer = df.write.mode("overwrite").format(fmt).options(partitionOverwriteMode="static", **options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
