@@ -106,11 +106,13 @@ def repeated_spans(documents: DataFrame, window: int, lengths: list[int], words:
                  .agg(F.sum("copies").alias("all_copies"), F.min("first_doc").alias("all_first"),
                       F.min("block").alias("low"), F.max("block").alias("high"))
                  .where("all_copies > 1"))
-        shared = runs.join(cores, "core")
-        settled = shared.where("low = high").where(covered(F.col("all_copies"), F.col("all_first"), F.col("doc_id")))
-        found = settled.select("doc_id", "version", "start", (F.col("stop") + window).alias("stop"))
+        alike = F.col("low") == F.col("high")
+        settled = alike & covered(F.col("all_copies"), F.col("all_first"), F.col("doc_id"))
+        shared = stored(runs.join(cores, "core").where(~alike | settled).select(*runs.columns, alike.alias("alike")),
+                        f"shared-{length}")
+        found = shared.where("alike").select("doc_id", "version", "start", (F.col("stop") + window).alias("stop"))
         if length < window:
-            mixed = stored(shared.where("low <> high").select(*runs.columns), f"mixed-{length}")
+            mixed = shared.where("not alike").drop("alike")
             place = F.struct("doc_id", "version", "start")
             kinds = mixed.groupBy("core", "block").agg(
                 F.sum("copies").alias("all_copies"), F.min("first_doc").alias("all_first"), F.min(place).alias("chosen"))
