@@ -21,7 +21,7 @@ import pyarrow as pa
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64, 256, dtype=np.uint64, endpoint=False)
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 LOW_32 = np.uint64(0xFFFFFFFF)
 
 _powers = {}
