@@ -104,6 +104,11 @@ def outage_audit_by_inverter(spark: SparkSession, tables_dir: str, threshold: fl
     return quality.outage_audit_by_inverter(merged_readings(spark, tables_dir), threshold)
 
 
+def inverter_availability(spark: SparkSession, tables_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Availability of each inverter by day, ranked within its plant."""
+    return quality.inverter_availability(merged_readings(spark, tables_dir), threshold)
+
+
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plant: merged rows, outages, warm-up rows and kept rows of the feature stage."""
     return features.cleaning_audit(merged_readings(spark, tables_dir))
