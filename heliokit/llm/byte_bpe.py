@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliokit.llm.pretokenise import piece_starts
-from heliokit.llm.windows import text_slices
+from heliokit.llm.windows import runs, text_slices
 
 KEPT_PIECES = 300_000
 LONGEST_KEPT = 64
+#: Tokens that are decoded at a time.
+SLICE_TOKENS = 1 << 17
 
 
 class Merges(dict):
@@ -122,10 +124,12 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, tokens, _ = vocabulary(ranks.value)
         for batch in batches:
-            lists = batch.column("ids")
-            words = [tokens[i] for i in lists.flatten().to_numpy(zero_copy_only=False).tolist()]
-            ends = np.cumsum(np.asarray(lists.value_lengths().fill_null(0))).tolist()
-            yield batch.append_column("decoded", pa.array([b"".join(words[a:b]) for a, b in zip([0, *ends], ends)], pa.binary()))
+            sizes = np.asarray(batch.column("ids").value_lengths().fill_null(0))
+            for first, last in runs(np.r_[0, np.cumsum(sizes, dtype=np.int64)], SLICE_TOKENS):
+                part = batch.slice(first, last - first)
+                words = list(map(tokens.__getitem__, part.column("ids").flatten().to_numpy(zero_copy_only=False).tolist()))
+                ends = np.cumsum(sizes[first:last]).tolist()
+                yield part.append_column("decoded", pa.array([b"".join(words[a:b]) for a, b in zip([0, *ends], ends)], pa.binary()))
 
     return encoded.drop("decoded").mapInArrow(run, schema)
 

@@ -71,18 +71,24 @@ class Slice(NamedTuple):
     starts: np.ndarray
 
 
+def runs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Cut rows, whose contents lie between ``offsets``, into runs of at most ``size``; a larger row is a run of its own."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        yield first, last
+        first = last
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[Slice]:
     """Cut a batch into runs of rows with about SLICE_BYTES of text each; null texts are empty."""
     texts = batch.column(column).cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+    for first, last in runs(offsets, SLICE_BYTES):
         yield Slice(batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                     offsets[first:last + 1] - offsets[first])
-        first = last
 
 
 class Words(NamedTuple):
