@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliokit import schemas
+from heliokit.operators.ranks import rank_values
 
 DEFAULT_CUT = dt.datetime(2020, 6, 11, 0, 0, 0)
 
@@ -29,8 +30,8 @@ def label_encoder_fit(train: DataFrame) -> DataFrame:
     Works on the distinct (plant, key) set, whose size is the inverter count.
     """
     keys = train.select("PLANT_ID", "SOURCE_KEY").distinct()
-    w = Window.partitionBy("PLANT_ID").orderBy(F.col("SOURCE_KEY").cast("binary"))
-    return keys.withColumn("SOURCE_KEY_encoded", (F.row_number().over(w) - 1).cast("int"))
+    return rank_values(keys, ["PLANT_ID"], "SOURCE_KEY").select(
+        "PLANT_ID", "SOURCE_KEY", F.col("before").cast("int").alias("SOURCE_KEY_encoded"))
 
 
 def label_encode(df: DataFrame, codes: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 
 from heliokit import schemas
 from heliokit.functions.numeric import is_missing
-from heliokit.session import shared_root
+from heliokit.sources.stores import write_table
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +33,8 @@ _EPOCH = dt.datetime(1970, 1, 1)
 KEYED_SCHEMA = T.StructType(
     [T.StructField("DATE_TIME", T.TimestampNTZType())]
     + [f for f in schemas.GENERATION_RAW.fields if f.name != "DATE_TIME"]
-    + [T.StructField("reading_date", T.DateType())])
+    + [T.StructField("reading_date", T.DateType()), T.StructField("version", T.LongType())])
+PART_SCHEMA = "PLANT_ID long, reading_date date, version long"
 
 
 def preference() -> Column:
@@ -57,49 +57,69 @@ def latest_readings(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(winner.alias("_w")).select("_w.*")
 
 
-def _read_keyed(spark: SparkSession, table_path: str) -> DataFrame | None:
+def _current_parts(spark: SparkSession, table_path: str) -> tuple[int, DataFrame | None]:
+    """The table's current version, and which version holds each plant-day; (0, None) before the first."""
     try:
-        return spark.read.schema(KEYED_SCHEMA).parquet(table_path).select(*READING_COLUMNS,
-                                                                         "reading_date")
+        version = spark.read.schema("version long").parquet(f"{table_path}/current").agg(F.max("version")).first()[0]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        version = None
+    if version is None:
+        return 0, None
+    return version, spark.read.schema(PART_SCHEMA).parquet(f"{table_path}/parts/{version}")
 
 
-def merge_into_keyed_table(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
-    """Upsert ``updates`` into the keyed table at ``table_path``.
+def _same_day(left: DataFrame, right: DataFrame) -> Column:
+    return (left["reading_date"] == right["reading_date"]) & left["PLANT_ID"].eqNullSafe(right["PLANT_ID"])
+
+
+def _rows_of(spark: SparkSession, table_path: str, parts: DataFrame) -> DataFrame:
+    """The readings of the listed plant-days, each from the version that holds it."""
+    rows = spark.read.schema(KEYED_SCHEMA).parquet(f"{table_path}/data")
+    return rows.join(parts, (rows["version"] == parts["version"]) & _same_day(rows, parts), "left_semi")
+
 
-    The table is partitioned by plant and reading date. Only partitions the
-    update's days cover are read, merged with the update, checkpointed to cut the
-    read from the plan, and written back with dynamic partition overwrite;
-    untouched partitions stay as they are. Re-applying an update is harmless.
-    A stop while partitions are being replaced can lose a plant-day's earlier rows.
+def merge_into_keyed_table(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
+    """Upsert ``updates`` into the keyed table at ``table_path``; one merge at a time.
+
+    The plant-days that an update touches are merged and written as a new
+    version; all others stay where they are. A list of the version that holds
+    each plant-day follows, and last one small file that makes the new version
+    current. Nothing is replaced in place: a merge that stops earlier leaves the
+    table as it was, and running it again completes it. Files of earlier versions
+    stay until whoever keeps the table removes them.
     """
-    batch = latest_readings(updates).withColumn("reading_date", F.to_date("DATE_TIME"))
-    current = _read_keyed(spark, table_path)
-    if current is None:
-        merged = batch
-    else:
-        touched = batch.select(*PARTITIONS).distinct()
-        # Literal days let the scan skip all other partitions' files.
+    version, parts = _current_parts(spark, table_path)
+    new = version + 1
+    merged = latest_readings(updates).withColumn("reading_date", F.to_date("DATE_TIME"))
+    if parts is not None:
+        batch = merged.persist()
+        # Literal days let the scan skip all other days' files.
         days = batch.agg(F.min("reading_date").alias("first"), F.max("reading_date").alias("last")).first()
-        current = (current.where(F.col("reading_date").between(F.lit(days["first"]), F.lit(days["last"])))
-                   .join(touched, PARTITIONS, "left_semi"))
-        merged = (latest_readings(current.drop("reading_date").unionByName(batch.drop("reading_date")))
+        touched = batch.select(*PARTITIONS).distinct()
+        open_parts = (parts.where(F.col("reading_date").between(F.lit(days["first"]), F.lit(days["last"])))
+                      .join(touched, _same_day(parts, touched), "left_semi"))
+        current = (_rows_of(spark, table_path, open_parts)
+                   .where(F.col("reading_date").between(F.lit(days["first"]), F.lit(days["last"]))))
+        merged = (latest_readings(current.select(*READING_COLUMNS).unionByName(batch.select(*READING_COLUMNS)))
                   .withColumn("reading_date", F.to_date("DATE_TIME")))
-        # The merge reads the partitions it replaces; a reliable checkpoint
-        # takes that read out of the plan before the overwrite.
-        shared_root(spark)
-        merged = merged.checkpoint(eager=True)
-    # Range partitioning keeps each plant-day in few files while still
-    # splitting a large plant-day across tasks by inverter.
+    # Ranges keep each plant-day in few files, and still split a large one by inverter.
     laid_out = merged.repartitionByRange(*PARTITIONS, "SOURCE_KEY").sortWithinPartitions(*PARTITIONS)
-    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*PARTITIONS).parquet(table_path))
-    log.info("merged update %s into %s", uuid.uuid4().hex[:8], table_path)
+    write_table(laid_out, f"{table_path}/data/version={new}", PARTITIONS)
+    written = (spark.read.schema(KEYED_SCHEMA).parquet(f"{table_path}/data").where(F.col("version") == new)
+               .select(*PARTITIONS, "version").distinct())
+    if parts is not None:
+        batch.unpersist()
+        written = written.unionByName(parts.join(written, _same_day(parts, written), "left_anti"))
+    write_table(written, f"{table_path}/parts/{new}")
+    spark.range(new, new + 1, 1, 1).select(F.col("id").alias("version")).write.mode("append").parquet(f"{table_path}/current")
+    log.info("version %d of %s is current", new, table_path)
 
 
 def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed current-readings table with its reading columns."""
-    return spark.read.schema(KEYED_SCHEMA).parquet(table_path).select(*READING_COLUMNS)
+    """The current readings, one row for each inverter and time."""
+    _, parts = _current_parts(spark, table_path)
+    if parts is None:
+        return spark.createDataFrame([], KEYED_SCHEMA).select(*READING_COLUMNS)
+    return _rows_of(spark, table_path, parts).select(*READING_COLUMNS)

@@ -74,3 +74,40 @@ def test_a_rerun_replaces_all_partitions(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert spark.read.parquet(str(tmp_path / "t")).count() == 2
+
+
+def test_a_merge_that_stops_midway_loses_nothing(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2020, 6, 1)
+    schema = ("DATE_TIME timestamp_ntz, PLANT_ID long, SOURCE_KEY string, DC_POWER double, AC_POWER double, "
+              "DAILY_YIELD double, TOTAL_YIELD double, received_at timestamp_ntz")
+
+    def delivery(key, plant=1, day=0):
+        return spark.createDataFrame([(at + dt.timedelta(days=day), plant, key, 1.0, 1.0, 1.0, 1.0, at)], schema)
+
+    def keys():
+        return sorted(r.SOURCE_KEY for r in upsert.read_keyed_table(spark, table).collect())
+
+    table = str(tmp_path / "keyed")
+    assert keys() == []
+    upsert.merge_into_keyed_table(spark, delivery("a").unionByName(delivery("b", None)).unionByName(delivery("c", day=3)), table)
+
+    def stop_after_data(df, path, *rest):
+        if "/parts/" in path:
+            raise RuntimeError("stopped")
+        write_table(df, path, *rest)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "write_table", stop_after_data)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert.merge_into_keyed_table(spark, delivery("d").unionByName(delivery("e", None)), table)
+    assert keys() == ["a", "b", "c"]
+    upsert.merge_into_keyed_table(spark, delivery("d").unionByName(delivery("e", None)), table)
+    assert keys() == ["a", "b", "c", "d", "e"]
+
+
+def test_codes_number_the_keys_of_a_large_plant_in_order(spark):
+    train = spark.range(3000).selectExpr("if(id < 2900, 1L, 2L) AS PLANT_ID", "concat('k', id) AS SOURCE_KEY").repartition(5)
+    got = prepare.label_encoder_fit(train).collect()
+    for plant, ids in ((1, range(2900)), (2, range(2900, 3000))):
+        codes = {r.SOURCE_KEY: r.SOURCE_KEY_encoded for r in got if r.PLANT_ID == plant}
+        assert codes == {key: i for i, key in enumerate(sorted(f"k{i}" for i in ids))}

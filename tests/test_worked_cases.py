@@ -14,7 +14,7 @@ from heliokit import schemas
 from heliokit.functions.numeric import round_half_even
 from heliokit.functions.timeparse import parse_reading_time
 from heliokit.operators import features, metrics, model, prepare, profile, scenario, upsert
-from heliokit.operators.exact_quantiles import exact_quartiles
+from heliokit.operators.ranks import exact_quantiles
 
 T0 = dt.datetime(2020, 6, 1, 10, 0)
 
@@ -182,7 +182,7 @@ def test_ols_matches_lstsq_even_when_singular(spark):
     assert np.allclose(fitted, ref, rtol=1e-7, atol=1e-7)
 
 
-def test_exact_quartiles_with_refinement(spark):
+def test_exact_quantiles_of_groups_over_many_partitions(spark):
     rng = random.Random(11)
     rows = []
     for g in range(3):
@@ -190,7 +190,7 @@ def test_exact_quartiles_with_refinement(spark):
         rows += [(g, v) for v in vals] + [(g, None)]
     rows += [(9, 4.0)]
     df = spark.createDataFrame(rows, "g long, v double")
-    got = {r.g: r for r in exact_quartiles(df, ["g"], "v", (0.25, 0.5, 0.75), max_candidates=20, buckets=8).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75)).collect()}
     for g in {r[0] for r in rows}:
         vals = np.array([v for k, v in rows if k == g and v is not None])
         for q, col in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
