@@ -63,12 +63,14 @@ def scaler_long(stats: DataFrame, cols=tuple(schemas.SCALED_FEATURES)) -> DataFr
     return stats.select("PLANT_ID", F.inline(entries))
 
 
-def scaler_transform(df: DataFrame, stats: DataFrame, cols=tuple(schemas.SCALED_FEATURES)) -> DataFrame:
+def scaler_transform(df: DataFrame, stats: DataFrame, cols=tuple(schemas.SCALED_FEATURES),
+                     how: str = "inner") -> DataFrame:
     """Add ``<col>_scaled = (x - mean) / scale`` from the plant's state.
 
-    The state has one row per plant; rows of a plant without state drop out.
+    The state has one row per plant; rows of a plant without state
+    drop out, or with ``how="left"`` stay with null values.
     """
-    joined = df.join(stats, "PLANT_ID", "inner")
+    joined = df.join(stats, "PLANT_ID", how)
     scaled = {f"{c}_scaled": (F.col(c) - F.col(f"{c}__mean")) / F.col(f"{c}__scale") for c in cols}
     drop = [f"{c}__{k}" for c in cols for k in ("mean", "scale")]
     return joined.withColumns(scaled).drop(*drop)

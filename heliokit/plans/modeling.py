@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from heliokit.plans.common import (DEFAULT_PLANT_2, feature_rows, raw_readings,
                                    scaled_rows, scored_test_rows, stored_model)
 from heliokit.plans.readings import clean_merge_stage
 from heliokit.session import new_run_dir
+from heliokit.sources import tables
 from heliokit.sources.stores import (StageStore, metrics_json_sink, read_table, write_table)
 
 log = logging.getLogger(__name__)
@@ -31,6 +33,8 @@ SCALED_SCHEMA = T.StructType(
     + [T.StructField("SOURCE_KEY_encoded", T.IntegerType())]
     + [T.StructField(f"{c}_scaled", T.DoubleType()) for c in schemas.SCALED_FEATURES])
 
+BACKTEST_CUTS = (dt.datetime(2020, 5, 28), dt.datetime(2020, 6, 4), dt.datetime(2020, 6, 11))
+
 PREDICTION_COLUMNS = ["DATE_TIME", "PLANT_ID", "SOURCE_KEY", "AC_POWER", "SOURCE_KEY_encoded",
                       "is_plant_2", "predicted_AC_POWER"]
 
@@ -136,6 +140,45 @@ def score_holdout_rows(spark: SparkSession, tables_dir: str, plant_2: int = DEFA
     return stages.table("predictions", lambda: scored, partition_by=["PLANT_ID"]).select(*PREDICTION_COLUMNS)
 
 
+def score_new_readings(spark: SparkSession, tables_dir: str, plant_2: int = DEFAULT_PLANT_2) -> DataFrame:
+    """Predict the power of a delivery of readings with saved scaling, codes and model.
+
+    Nothing is fitted. Inverters without a code get -1; plants without saved
+    scaling get null predictions and are listed in a table beside the predictions.
+    """
+    coefficients = stored_model(spark, tables_dir)
+    scalers = tables.read_plant_scalers(spark, tables_dir)
+    stages = StageStore(spark, new_run_dir(spark, "score-new"))
+    rows = stages.table("features", lambda: feature_rows(spark, tables_dir))
+    stages.table("plants_without_state", lambda: rows.join(scalers, "PLANT_ID", "left_anti")
+                 .groupBy("PLANT_ID").agg(F.count(F.lit(1)).alias("rows")))
+    coded = prepare.label_encode(rows, tables.read_inverter_codes(spark, tables_dir))
+    scored = score_rows(prepare.scaler_transform(coded, scalers, how="left"), coefficients, plant_2)
+    columns = ["DATE_TIME", "PLANT_ID", "SOURCE_KEY", "AC_POWER", "SOURCE_KEY_encoded", "predicted_AC_POWER"]
+    known = F.when(F.col("IRRADIATION_scaled").isNotNull(), F.col("predicted_AC_POWER"))
+    return stages.table("predictions", lambda: scored.withColumn("predicted_AC_POWER", known).select(*columns),
+                        partition_by=["PLANT_ID"]).select(*columns)
+
+
+def backtest(stages: StageStore, feats: DataFrame, cut: dt.datetime, horizon: dt.timedelta, plant_2: int) -> DataFrame:
+    """Fit on the rows before ``cut`` and measure the fit on those of the ``horizon`` after it."""
+    rows = feats.where(F.col("DATE_TIME") < F.lit(str(cut + horizon)).cast("timestamp_ntz"))
+    scaled = stages.table(f"scaled-{cut:%Y%m%d%H%M%S}", lambda: prepare.scale_split(rows, cut)[0])
+    scored = score_rows(scaled, model.load_terms(fit_model(stages.spark, scaled, plant_2)), plant_2)
+    train = metrics.scope_metrics(scored.where("split = 'train'"), ["rows"]).withColumnRenamed("rows", "train_rows")
+    test = metrics.scope_metrics(scored.where("split = 'test'"), ["rows", "MAE", "RMSE", "R2_Score"])
+    return test.join(train, "scope").select(F.lit(str(cut)).cast("timestamp_ntz").alias("cut"), "scope", "train_rows",
+                                            F.col("rows").alias("test_rows"), "MAE", "RMSE", "R2_Score")
+
+
+def rolling_backtest(spark: SparkSession, tables_dir: str, cuts: tuple[dt.datetime, ...] = BACKTEST_CUTS,
+                     horizon: dt.timedelta = dt.timedelta(days=7), plant_2: int = DEFAULT_PLANT_2) -> DataFrame:
+    """Accuracy over several weeks: at each cut, refit on what came before and score what follows."""
+    stages = StageStore(spark, new_run_dir(spark, "backtest"))
+    feats = stages.table("features", lambda: feature_rows(spark, tables_dir))
+    return reduce(DataFrame.unionByName, [backtest(stages, feats, cut, horizon, plant_2) for cut in cuts])
+
+
 def evaluation_stage(stages: StageStore, scored: DataFrame) -> DataFrame:
     """Write predictions per plant and metrics JSON; return unrounded metrics."""
     preds = stages.table("predictions", lambda: scored, partition_by=["PLANT_ID"])

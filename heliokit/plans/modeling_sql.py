@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the feature, scaling and hold-out jobs."""
 
+from heliokit import schemas
 from heliokit.plans.cleaning_sql import CLEANED_READINGS_CTES
 
 BUILD_FEATURE_TABLE_SQL = CLEANED_READINGS_CTES + "SELECT * FROM feat"
@@ -81,3 +82,18 @@ SELECT PLANT_ID, DATE_TIME, WEATHER_SENSOR_KEY,
                  * sin((hour(DATE_TIME) - 6) / 13.0 * pi())) * 100, 0) / 100 END AS baseline_power
 FROM w_clean"""
 
+
+_SAVED_TERMS = " + ".join(
+    ["(SELECT coefficient FROM model_terms WHERE term = 'intercept')",
+     "coalesce(c.code, -1) * (SELECT coefficient FROM model_terms WHERE term = 'SOURCE_KEY_encoded')",
+     "CAST(f.PLANT_ID = 7310001 AS INT) * (SELECT coefficient FROM model_terms WHERE term = 'is_plant_2')"]
+    + [f"(f.{c} - s.{c}_mean) / s.{c}_scale * (SELECT coefficient FROM model_terms WHERE term = '{c}_scaled')"
+       for c in schemas.SCALED_FEATURES])
+
+SCORE_NEW_READINGS_SQL = f"""
+SELECT f.DATE_TIME, f.PLANT_ID, f.SOURCE_KEY, f.AC_POWER, CAST(coalesce(c.code, -1) AS INT) AS SOURCE_KEY_encoded,
+       CASE WHEN s.PLANT_ID IS NOT NULL THEN greatest(0, {_SAVED_TERMS}) END AS predicted_AC_POWER
+FROM ({BUILD_FEATURE_TABLE_SQL}) f
+LEFT JOIN inverter_codes c ON c.PLANT_ID = f.PLANT_ID AND c.SOURCE_KEY = f.SOURCE_KEY
+LEFT JOIN plant_scalers s ON s.PLANT_ID = f.PLANT_ID
+"""

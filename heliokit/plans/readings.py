@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from heliokit import schemas
 from heliokit.operators import clean, features, profile, quality, upsert
 from heliokit.plans.common import merged_readings, raw_readings
-from heliokit.session import new_run_dir
-from heliokit.sources.stores import StageStore, csv_scan, csv_sink, write_table
+from heliokit.session import apply_job_conf, new_run_dir
+from heliokit.sources import tables
+from heliokit.sources.stores import StageStore, csv_scan, csv_sink, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +88,25 @@ def upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.read_keyed_table(spark, table)
 
 
+def daily_energy_by_inverter(spark: SparkSession, tables_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """Daily energy by meter and by power of each inverter's current readings."""
+    gen, _ = raw_readings(spark, tables_dir)
+    return quality.daily_energy(upsert.latest_readings(clean.valid_time_rows(gen)), tolerance)
+
+
+def merge_csv_readings(spark: SparkSession, generation_csv: str, weather_csv: str, out_dir: str) -> DataFrame:
+    """Clean and join the loggers' CSV files; ``out_dir`` gets the merged table per plant and the rejects.
+
+    Both replace what an earlier run wrote there.
+    """
+    apply_job_conf(spark)
+    gen = tables.read_logger_csv(spark, generation_csv, schemas.GENERATION_RAW)
+    wea = tables.read_logger_csv(spark, weather_csv, schemas.WEATHER_RAW)
+    write_table(clean.quarantine(gen, wea), f"{out_dir}/quarantine", ["source"])
+    write_table(clean.clean_merge(gen, wea), f"{out_dir}/merged", ["PLANT_ID"])
+    return read_table(spark, f"{out_dir}/merged", schemas.MERGED)
+
+
 def weather_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned inverter readings the weather join would drop, per plant and day."""
     gen, wea = raw_readings(spark, tables_dir)

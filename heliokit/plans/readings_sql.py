@@ -227,3 +227,19 @@ READINGS_QUALITY_REPORT_SQL = CLEANED_READINGS_CTES + "," + _QUALITY_ONE.format(
             "OR isnan(MODULE_TEMPERATURE) OR IRRADIATION IS NULL OR isnan(IRRADIATION)",
     negative="FALSE") + """
 SELECT * FROM g_report UNION ALL SELECT * FROM w_report"""
+
+DAILY_ENERGY_BY_INVERTER_SQL = f"""
+WITH known AS (
+    SELECT PLANT_ID, SOURCE_KEY, DATE_TIME, CAST(DATE_TIME AS DATE) AS reading_date,
+           CASE WHEN NOT isnan(AC_POWER) THEN greatest(AC_POWER, 0) END AS ac,
+           CASE WHEN NOT isnan(DAILY_YIELD) THEN greatest(DAILY_YIELD, 0) END AS yield
+    FROM ({UPSERT_LATEST_READINGS_SQL})
+), days AS (
+    SELECT PLANT_ID, SOURCE_KEY, reading_date, count(ac) AS power_readings,
+           arg_max(yield, DATE_TIME) FILTER (WHERE yield IS NOT NULL) AS meter_kwh, sum(ac) * 0.25 AS power_kwh
+    FROM known GROUP BY ALL
+)
+SELECT *, CASE WHEN meter_kwh IS NOT NULL AND power_kwh IS NOT NULL
+               THEN abs(meter_kwh - power_kwh) > 0.1 * greatest(meter_kwh, power_kwh) END AS disagrees
+FROM days
+"""

@@ -8,6 +8,8 @@ instead of being re-inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heliokit import schemas
 
@@ -44,3 +46,42 @@ def read_model_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored coefficients of the pooled linear model."""
     return spark.read.schema(schemas.MODEL_TERMS).parquet(
         _path(tables_dir, "model_terms"))
+
+
+def read_plant_scalers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved scaling of each plant: ``<feature>__mean`` and ``<feature>__scale``."""
+    saved = [f"{c}_{part}" for c in schemas.SCALED_FEATURES for part in ("mean", "scale")]
+    schema = ", ".join(["PLANT_ID long", *(f"`{c}` double" for c in saved)])
+    rows = spark.read.schema(schema).parquet(_path(tables_dir, "plant_scalers"))
+    return rows.select("PLANT_ID", *(F.col(f"{c}_{part}").alias(f"{c}__{part}")
+                                     for c in schemas.SCALED_FEATURES for part in ("mean", "scale")))
+
+
+def read_inverter_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved key code of each inverter."""
+    return (spark.read.schema("SOURCE_KEY string, PLANT_ID long, code int").parquet(_path(tables_dir, "inverter_codes"))
+            .select("PLANT_ID", "SOURCE_KEY", F.col("code").alias("SOURCE_KEY_encoded")))
+
+
+def read_logger_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Raw readings from the loggers' CSV files anywhere under ``path``.
+
+    Each file's first line names its columns, in any order; they are those of
+    ``schema`` but for received_at, which comes out null. Empty fields are null.
+    A file that lacks a column, or a field that is no number where one belongs,
+    stops the job.
+    """
+    names = [f.name for f in schema.fields if f.name != "received_at"]
+    fields = [f"field{i}" for i in range(len(names))]
+    rows = (spark.read.schema(", ".join(f"{c} string" for c in fields))
+            .option("recursiveFileLookup", "true").csv(path)
+            .select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file")))
+    is_header = F.array_sort("fields") == F.array(*(F.lit(c) for c in sorted(names)))
+    headers = rows.where(is_header).groupBy("file").agg(F.first("fields").alias("header"))
+    named = rows.where(~F.coalesce(is_header, F.lit(False))).join(headers, "file", "left")
+    lacking = F.raise_error(F.concat(F.lit(f"expected the columns {', '.join(names)} in "), F.col("file")))
+    header = F.coalesce("header", lacking.cast("array<string>"))
+    return named.select(*(
+        F.lit(None).cast(f.dataType).alias(f.name) if f.name == "received_at"
+        else F.get("fields", (F.array_position(header, f.name) - 1).cast("int")).cast(f.dataType).alias(f.name)
+        for f in schema.fields))

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["generation_readings", "weather_readings", "scenario_requests", "scaler_stats", "model_terms"]
+TABLES = ["generation_readings", "weather_readings", "scenario_requests", "scaler_stats", "model_terms", "plant_scalers", "inverter_codes"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

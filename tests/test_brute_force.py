@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import re
@@ -14,6 +15,7 @@ from heliokit import schemas
 from heliokit.operators import model, prepare
 from heliokit.plans import forecasts, modeling
 from heliokit.plans.common import scaled_rows
+from heliokit.sources import tables
 
 DEFAULTS = {"irradiation_start": 0.0, "irradiation_end": 0.8, "temperature_start": 20.0,
             "temperature_end": 30.0, "hour_start": 9, "hour_end": 17}
@@ -95,3 +97,28 @@ def test_train_metrics_consistent_with_numpy(spark, sf001):
     assert math.isclose(combined.MAE, e.mean(), rel_tol=1e-5)
     assert math.isclose(combined.RMSE, math.sqrt((e * e).mean()), rel_tol=1e-5)
     assert math.isclose(combined.R2_Score, 1 - (e * e).sum() / ((y - y.mean()) ** 2).sum(), rel_tol=1e-5)
+
+
+def test_backtest_matches_numpy_at_one_cut(spark, sf001):
+    report = {r.scope: r for r in modeling.rolling_backtest(spark, sf001, (dt.datetime(2020, 6, 4),)).collect()}
+    scaled, _, _ = scaled_rows(spark, sf001, dt.datetime(2020, 6, 4))
+    rows = prepare.plant_indicator(scaled, 7310001).where("DATE_TIME < timestamp_ntz'2020-06-11 00:00:00'").toPandas()
+    design = np.column_stack([np.ones(len(rows)), rows[schemas.MODEL_FEATURES].to_numpy(dtype=float)])
+    train = (rows["split"] == "train").to_numpy()
+    y = rows["AC_POWER"].to_numpy()
+    error = np.abs(y - np.maximum(0, design @ np.linalg.lstsq(design[train], y[train], rcond=None)[0]))[~train]
+    assert (report["Combined"].train_rows, report["Combined"].test_rows) == (train.sum(), (~train).sum())
+    assert report["Combined"].MAE == pytest.approx(error.mean(), rel=1e-5)
+    assert report["Combined"].RMSE == pytest.approx(np.sqrt((error ** 2).mean()), rel=1e-5)
+    assert len(report) == rows.loc[~train, "PLANT_ID"].nunique() + 1
+
+
+def test_a_logger_file_without_a_column_stops_the_job(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("PLANT_ID,DATE_TIME,SOURCE_KEY,IRRADIATION,MODULE_TEMPERATURE,AMBIENT_TEMPERATURE\n"
+                                    "7, 2020-06-01 10:00:00,k,0.5,,20.25\n")
+    row = tables.read_logger_csv(spark, str(tmp_path), schemas.WEATHER_RAW).first()
+    assert (row.DATE_TIME, row.PLANT_ID, row.IRRADIATION, row.MODULE_TEMPERATURE, row.AMBIENT_TEMPERATURE) == (
+        " 2020-06-01 10:00:00", 7, 0.5, None, 20.25)
+    (tmp_path / "b.csv").write_text("PLANT_ID,DATE_TIME,SOURCE_KEY,IRRADIATION\n7,2020-06-01 10:00:00,k,0.5\n")
+    with pytest.raises(Exception, match="expected the columns"):
+        tables.read_logger_csv(spark, str(tmp_path), schemas.WEATHER_RAW).collect()
