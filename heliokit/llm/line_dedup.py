@@ -1,10 +1,13 @@
-"""Remove lines that an earlier line already says, up to a few edits.
+"""Remove lines that an earlier line already says, up to a few edits or one changed place.
 
-Two lines within MAX_EDITS edits share one of MAX_EDITS + 1 segments. Each line is
-filed under its own segments and, for shorter partners, under the parts of itself
-that can equal a partner's segments; which parts those are depends on both lengths.
-Lines that meet under a key are verified by an edit distance that looks only at the
-band around the diagonal. Everything is built from Spark's own functions.
+Equal lines are found by hash. Two longer lines count as nearly equal if they are
+within MAX_EDITS edits, wherever these are, or differ in one place only, such as a
+changed word, that takes up at most 1 / PLACE_PARTS of the shorter line.
+
+Of MAX_EDITS + 1 pieces of a line, some piece i survives with at most i edits before
+it and MAX_EDITS - i after it, so it is found near its place, counted from the nearer
+end. One changed place leaves the first or the last piece whole. Lines that meet under
+a piece are then verified. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -17,8 +20,11 @@ from pyspark.sql import functions as F
 from heliokit.llm.repeats import same
 from heliokit.llm.storage import stored
 
-MAX_EDITS = 1
+MAX_EDITS = 2
+PLACE_PARTS = 8
 MIN_CHARS = 24
+#: Lines whose lengths differ by less than this factor have pieces of one size, or of two neighbouring ones.
+LEVEL = 1.3
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,17 +33,25 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """Keys under which any two lines within ``max_edits`` edits meet at least once."""
-    keys = []
-    for shorter in range(max_edits + 1):
-        partner = length - shorter
-        for i in range(max_edits + 1):
-            start = F.floor(partner * i / (max_edits + 1)).cast("int")
-            size = F.floor(partner * (i + 1) / (max_edits + 1)).cast("int") - start
-            rest = max_edits - i
-            for shift in range(max(-i, shorter - rest), min(i, shorter + rest) + 1):
-                keys.append(F.xxhash64(partner, F.lit(i), F.substring(line, start + 1 + shift, size)))
-    return F.array_distinct(F.array(*keys))
+    """Keys under which any two lines that ``nearly_equal`` accepts meet at least once."""
+    def level(chars: Column) -> Column:
+        return F.floor(F.log(LEVEL, F.greatest(chars, F.lit(1)))).cast("int")
+
+    def keys(shortest: Column, pieces: list[int]) -> Column:
+        """Keys of the pieces, in the sizes for partners of ``shortest`` to ``length`` characters."""
+        def of(n: Column) -> Column:
+            share = min(1 / (max_edits + 1), (1 - 1 / PLACE_PARTS) / 2)
+            size = F.floor(F.pow(F.lit(LEVEL), n) * share).cast("int")
+            out = []
+            for i in pieces:
+                moved = min(i, max_edits - i)
+                start = size * i if 2 * i <= max_edits else length - size * (max_edits - i + 1)
+                out += [F.xxhash64(n, F.lit(i), F.substring(line, start + 1 + shift, size)) for shift in range(-moved, moved + 1)]
+            return F.array(*out)
+        return F.flatten(F.transform(F.sequence(level(shortest), level(length)), of))
+
+    ends = keys(F.least(length - max_edits, F.ceil(length * PLACE_PARTS / (PLACE_PARTS + 1))), sorted({0, max_edits}))
+    return F.array_distinct(F.concat(ends, keys(length - max_edits, list(range(1, max_edits)))) if max_edits > 1 else ends)
 
 
 def common_prefix(a: Column, b: Column) -> Column:
@@ -48,14 +62,32 @@ def common_prefix(a: Column, b: Column) -> Column:
     return F.aggregate(F.array(*(F.lit(1 << k) for k in range(20, -1, -1))), F.lit(0), longer)
 
 
-def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether two texts are within ``max_edits`` edits. Only what differs between their common ends is compared."""
+def between_common_ends(a: Column, b: Column) -> Column:
+    """What differs between the common ends of two texts, as a struct of a and b."""
     def rest(x: Column, n: Column) -> Column:
         return F.reverse(F.substring(x, n + 1, F.length(x)))
-    ends = bind(common_prefix(a, b), lambda n: F.struct(rest(a, n).alias("a"), rest(b, n).alias("b")))
-    middle = bind(ends, lambda e: bind(common_prefix(e["a"], e["b"]), lambda n: F.levenshtein(
-        rest(e["a"], n), rest(e["b"], n), max_edits)))
-    return (F.abs(F.length(a) - F.length(b)) <= max_edits) & (middle >= 0)
+
+    def cut(x: Column, y: Column) -> Column:
+        return bind(common_prefix(x, y), lambda n: F.struct(rest(x, n).alias("a"), rest(y, n).alias("b")))
+    return bind(cut(a, b), lambda e: cut(e["a"], e["b"]))
+
+
+def few_edits(a: Column, b: Column, middle: Column, max_edits: int) -> Column:
+    return (F.abs(F.length(a) - F.length(b)) <= max_edits) & (F.levenshtein(middle["a"], middle["b"], max_edits) >= 0)
+
+
+def within_edits(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether two texts are within ``max_edits`` edits. Only what differs between their common ends is compared."""
+    return bind(between_common_ends(a, b), lambda middle: few_edits(a, b, middle, max_edits))
+
+
+def nearly_equal(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether two texts are within ``max_edits`` edits or differ in one place of at most 1 / PLACE_PARTS of the shorter."""
+    shorter, longer = F.least(F.length(a), F.length(b)), F.greatest(F.length(a), F.length(b))
+    return ((longer - shorter <= F.greatest(F.lit(max_edits), shorter / PLACE_PARTS))
+            & bind(between_common_ends(a, b), lambda middle: (
+                F.greatest(F.length(middle["a"]), F.length(middle["b"])) * PLACE_PARTS <= shorter)
+                | few_edits(a, b, middle, max_edits)))
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -63,10 +95,9 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
 
     ``documents`` needs doc_id and text and may have any other columns. Lines end
     with a line feed and come in the order of doc_id and place. A line goes if an
-    equal line, or one within ``max_edits`` edits, stands before it, whether or not
-    that one stays. Lines shorter than ``min_chars`` characters always stay, as
-    they say too little to be copies. Null texts stay null;
-    rows of equal id and text count as one.
+    equal line, or one that ``nearly_equal`` accepts, stands before it, whether or
+    not that one stays. Lines shorter than ``min_chars`` characters always stay.
+    Null texts stay null; rows of equal id and text count as one.
 
     Returns the input's columns, with what is left as text, in the struct
     ``document``, and n_lines and n_removed.
@@ -79,7 +110,7 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
         rows.select("doc_id", "version", F.posexplode(F.split(text, "\n")).alias("place", "line"))
         .where(length >= min_chars)
         .select("doc_id", "version", "place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-                segment_keys(F.col("line"), length, max_edits).alias("keys")), "lines")
+                F.when(length >= min_chars, segment_keys(F.col("line"), length, max_edits)).alias("keys")), "lines")
     first = F.struct("doc_id", "version", "place")
     filed = lines.select("doc_id", "version", "place", "h1", "h2", F.explode("keys").alias("key"))
     shared = filed.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low <> high").select("key")
@@ -97,7 +128,7 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
     met = met.join(texts, ["h1", "h2"]).repartition(parts, "key")
     one, two = met.alias("one"), met.alias("two")
     near = (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.first") < F.col("two.first"))
-                     & within_edits(F.col("one.line"), F.col("two.line"), max_edits))
+                     & nearly_equal(F.col("one.line"), F.col("two.line"), max_edits))
             .select("two.h1", "two.h2").distinct().withColumn("near", F.lit(True)))
 
     fates = (lines.groupBy("h1", "h2").agg(F.min(first).alias("first"), F.count("*").alias("copies"))

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from heliokit.llm.line_dedup import MIN_CHARS, drop_repeated_lines, segment_keys, within_edits
+from heliokit.llm.line_dedup import MIN_CHARS, drop_repeated_lines, nearly_equal, segment_keys, within_edits
 
 
 def distance(a: str, b: str) -> int:
@@ -19,6 +19,18 @@ def distance(a: str, b: str) -> int:
     return row[-1]
 
 
+def one_small_place(a: str, b: str) -> bool:
+    """Whether one replaced run of at most an eighth of the shorter text turns a into b."""
+    most = min(len(a), len(b)) // 8
+    return abs(len(a) - len(b)) <= most and any(
+        a[:i] == b[:i] and a[i + n:] == b[len(b) - (len(a) - i - n):]
+        for n in range(most + 1) for i in range(len(a) - n + 1) if 0 <= len(b) - len(a) + n <= most)
+
+
+def near(a: str, b: str) -> bool:
+    return one_small_place(a, b) or abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2
+
+
 def edited(rng, line: str, edits: int) -> str:
     line = list(line)
     for _ in range(edits):
@@ -43,12 +55,37 @@ def test_verification_and_keys(spark, edits):
             assert r.met, (r.a, r.b)
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_one_changed_place_is_met_and_found(spark, edits):
+    rng = random.Random(edits)
+    pairs = []
+    for _ in range(1500):
+        a = "".join(rng.choice("abcdé ") for _ in range(rng.randint(8, 120)))
+        i, n = rng.randrange(len(a)), rng.randint(0, len(a) // 7)
+        pairs.append((a, a[:i] + "".join(rng.choice("abcdé ") for _ in range(rng.randint(0, len(a) // 7))) + a[i + n:]))
+    a, b = F.col("a"), F.col("b")
+    out = spark.createDataFrame(pairs, "a string, b string").select(
+        "a", "b", nearly_equal(a, b, edits).alias("near"), F.arrays_overlap(segment_keys(a, F.length(a), edits), segment_keys(b, F.length(b), edits)).alias("met")).collect()
+    assert sum(r.near for r in out) > 500
+    for r in out:
+        assert r.near == (one_small_place(r.a, r.b) or distance(r.a, r.b) <= edits), (r.a, r.b)
+        assert r.met or not r.near, (r.a, r.b)
+
+
+def test_a_changed_word_goes(spark):
+    line = "The harbour office opens at nine and closes when the last boat has left."
+    rows = [(1, f"{line}\nShort.\n\n \t\nShore."), (2, f"Short.\n{line.replace('office', 'museum')}\n\n \t\nNew."),
+            (3, line.replace("harbour", "village").replace("boat", "tram"))]
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.document.doc_id: r.document.text for r in out} == {1: rows[0][1], 2: "Short.\n\n \t\nNew.", 3: rows[2][1]}
+
+
 def test_lines_equal_brute_force(spark):
     rng = random.Random(9)
     pool = ["".join(rng.choice("abcdeé ") for _ in range(rng.randint(3, 70))) for _ in range(40)]
     rows = []
     for i in range(80):
-        lines = [edited(rng, rng.choice(pool), rng.choice([0, 0, 1, 2])) for _ in range(rng.randint(0, 8))]
+        lines = [edited(rng, rng.choice(pool), rng.choice([0, 0, 1, 2, 3, 4])) for _ in range(rng.randint(0, 8))]
         rows.append((i, "\n".join(lines), "x", i))
     rows += [(200, None, None, None), (201, "", None, None), (202, "\n\n", None, None), (203, pool[0] * 50, None, None)]
     out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, line string, `h1.x` int"))
@@ -57,10 +94,9 @@ def test_lines_equal_brute_force(spark):
     for i, text, *_ in rows:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < MIN_CHARS or all(abs(len(x) - len(line)) > 1 or distance(x, line) > 1 for x in before):
+            if len(line) < MIN_CHARS or not any(len(x) >= MIN_CHARS and near(x, line) for x in before):
                 kept.append(line)
-            if len(line) >= MIN_CHARS:
-                before.append(line)
+            before.append(line)
         n = 0 if text is None else text.count("\n") + 1
         want[i] = (None if text is None else "\n".join(kept), n, n - len(kept) if text is not None else 0)
     assert got == want
