@@ -22,6 +22,7 @@ from heliokit.llm.storage import stored
 
 MAX_EDITS = 2
 PLACE_PARTS = 8
+#: Shorter lines are compared for equality only.
 MIN_CHARS = 24
 #: Lines whose lengths differ by less than this factor have pieces of one size, or of two neighbouring ones.
 LEVEL = 1.3
@@ -96,8 +97,9 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
     ``documents`` needs doc_id and text and may have any other columns. Lines end
     with a line feed and come in the order of doc_id and place. A line goes if an
     equal line, or one that ``nearly_equal`` accepts, stands before it, whether or
-    not that one stays. Lines shorter than ``min_chars`` characters always stay.
-    Null texts stay null; rows of equal id and text count as one.
+    not that one stays. Lines shorter than ``min_chars`` characters go only if an
+    equal line stands before them, as a few edits make other lines of them. Blank
+    lines always stay. Null texts stay null; rows of equal id and text count as one.
 
     Returns the input's columns, with what is left as text, in the struct
     ``document``, and n_lines and n_removed.
@@ -108,7 +110,7 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
     length = F.length("line")
     lines = stored(
         rows.select("doc_id", "version", F.posexplode(F.split(text, "\n")).alias("place", "line"))
-        .where(length >= min_chars)
+        .where(F.col("line").rlike(r"(?U)\S"))
         .select("doc_id", "version", "place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
                 F.when(length >= min_chars, segment_keys(F.col("line"), length, max_edits)).alias("keys")), "lines")
     first = F.struct("doc_id", "version", "place")

@@ -72,12 +72,12 @@ def test_one_changed_place_is_met_and_found(spark, edits):
         assert r.met or not r.near, (r.a, r.b)
 
 
-def test_a_changed_word_goes(spark):
+def test_a_changed_word_and_short_repeats_go(spark):
     line = "The harbour office opens at nine and closes when the last boat has left."
     rows = [(1, f"{line}\nShort.\n\n \t\nShore."), (2, f"Short.\n{line.replace('office', 'museum')}\n\n \t\nNew."),
             (3, line.replace("harbour", "village").replace("boat", "tram"))]
     out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.document.doc_id: r.document.text for r in out} == {1: rows[0][1], 2: "Short.\n\n \t\nNew.", 3: rows[2][1]}
+    assert {r.document.doc_id: r.document.text for r in out} == {1: rows[0][1], 2: "\n \t\nNew.", 3: rows[2][1]}
 
 
 def test_lines_equal_brute_force(spark):
@@ -94,7 +94,8 @@ def test_lines_equal_brute_force(spark):
     for i, text, *_ in rows:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < MIN_CHARS or not any(len(x) >= MIN_CHARS and near(x, line) for x in before):
+            if not line.strip() or line not in before and (
+                    len(line) < MIN_CHARS or not any(len(x) >= MIN_CHARS and near(x, line) for x in before)):
                 kept.append(line)
             before.append(line)
         n = 0 if text is None else text.count("\n") + 1
