@@ -140,8 +140,7 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     aligned = (met.groupBy("id", "version", *item, (F.col("at") - F.col("item_at")).alias("shift"))
                .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-               .where((F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs"))
-                      & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))))
+               .where(F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")))
     found = (aligned.groupBy("id", "version", *item)
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
              .join(sizes, item))

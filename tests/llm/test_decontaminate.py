@@ -26,6 +26,14 @@ def test_copies_and_changed_values(spark):
     assert found(spark, rows + rows[:1]) == {(10, 1), (11, 1), (16, 4), (None, 1)}
 
 
+def test_values_that_coincide(spark):
+    item = "A farmer puts 3 apples and 5 pears into the basket, then sells them for 20 cents or 2 dollars at the market."
+    text = item.replace("3", "4").replace("5", "4").replace("cents", "euros").replace("dollars", "euros")
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_benchmark(documents, items).collect()] == [(1, 1)]
+
+
 def test_no_rows(spark):
     assert found(spark, []) == set()
     documents = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
