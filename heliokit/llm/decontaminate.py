@@ -4,6 +4,9 @@ Numbers, names and units become typed placeholders, so a question keeps its
 template when its values change. Windows of template words are matched by a hash
 join. A match stands if one and the same value in the question always meets one
 and the same value in the document.
+
+Questions that are short, or made mostly of numbers and names, have no template to
+speak of. So windows of the words themselves are matched as well.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ degree degrees celsius fahrenheit kelvin mph kph watt watts kw kwh volt volts jo
 
 LITERAL, NUMBER, UNIT = range(3)
 NAME = 3
+#: Keeps windows of plain words apart from template windows.
+PLAIN = np.uint64(0x5851F42D4C957F2D)
 CAPITAL, ENDS = 4, 8
 
 
@@ -59,10 +64,35 @@ class Templates(dict):
 _templates = Templates()
 
 
-def template_windows(part, window: int, allowed: np.ndarray | None) -> pa.RecordBatch:
-    """Windows of template words with at least half of them literal.
+def places_of(starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place in the row and place in the slice of each window of ``window`` words."""
+    counts = np.maximum(np.diff(starts) - window + 1, 0)
+    row = np.repeat(np.arange(len(counts)), counts)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return row, at, starts[row] + at
+
+
+def passes(prints: np.ndarray, allowed: np.ndarray | None) -> np.ndarray:
+    """Which hashes the bit filter over their highest FILTER_BITS bits lets through."""
+    if allowed is None:
+        return np.ones(len(prints), bool)
+    high = prints >> np.uint64(64 - FILTER_BITS)
+    return (allowed[(high >> np.uint64(6)).astype(np.int64)] >> (high & np.uint64(63)) & np.uint64(1)) > 0
+
+
+def batch_of(part, row: np.ndarray, at: np.ndarray, prints: np.ndarray, slots: np.ndarray, plain: bool) -> pa.RecordBatch:
+    own = part.rows.select(["id", "version"]).take(pa.array(row))
+    ends = pa.array(np.arange(len(row) + 1, dtype=np.int32) * slots.shape[1])
+    return pa.RecordBatch.from_arrays(
+        [*own.columns, pa.array(at.astype(np.int32)), pa.array(np.full(len(row), plain)), pa.array(prints.view(np.int64)),
+         pa.ListArray.from_arrays(ends, pa.array(slots.ravel()))], names=["id", "version", "at", "plain", "print", "slots"])
 
-    ``allowed`` is a bit filter over the hashes' highest FILTER_BITS bits.
+
+def text_windows(part, window: int, allowed: np.ndarray | None, lengths: list[int] | None) -> Iterator[pa.RecordBatch]:
+    """Windows of template words with at least half of them literal, and windows of plain words.
+
+    Plain windows have each of ``lengths`` words; without it, ``window`` words or
+    all words of a shorter text.
     """
     words = split_words(part.data, part.starts)
     data = part.data.tobytes()
@@ -76,32 +106,32 @@ def template_windows(part, window: int, allowed: np.ndarray | None) -> pa.Record
     kind[(kind == LITERAL) & ((shape & CAPITAL) > 0) & ~begins[:-1]] = NAME
     value = packed & ~np.uint64(15)
     prints = Sums(mix(np.where(kind == LITERAL, value, kind.astype(np.uint64)))).every(window)
-    counts = np.maximum(np.diff(words.starts) - window + 1, 0)
-    row = np.repeat(np.arange(len(counts)), counts)
-    at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    place = words.starts[row] + at
+    row, at, place = places_of(words.starts, window)
     literal = np.r_[0, np.cumsum(kind == LITERAL)]
     good = 2 * (literal[place + window] - literal[place]) >= window
-    if allowed is not None and len(place):
-        high = prints[place] >> np.uint64(64 - FILTER_BITS)
-        good &= (allowed[(high >> np.uint64(6)).astype(np.int64)] >> (high & np.uint64(63)) & np.uint64(1)) > 0
+    good &= passes(prints[place], allowed)
     row, at, place = row[good], at[good], place[good]
     around = place[:, None] + np.arange(window)
     slots = np.where(kind[around] == LITERAL, 0, value[around].view(np.int64)) if len(place) else np.zeros((0, window), np.int64)
-    ends = pa.array(np.arange(len(place) + 1, dtype=np.int32) * window)
-    own = part.rows.select(["id", "version"]).take(pa.array(row))
-    return pa.RecordBatch.from_arrays(
-        [*own.columns, pa.array(at.astype(np.int32)), pa.array(prints[place].view(np.int64)),
-         pa.ListArray.from_arrays(ends, pa.array(slots.ravel()))], names=["id", "version", "at", "print", "slots"])
-
-
-def windows_of(texts: DataFrame, window: int, allowed=None) -> DataFrame:
-    """Template windows of ``texts`` (id, version, text), those that the broadcast filter lets through."""
+    yield batch_of(part, row, at, prints[place], slots, False)
+    sums = Sums(mix(value ^ PLAIN))
+    sizes = np.diff(words.starts)
+    for length in range(1, window + 1) if lengths is None else lengths:
+        prints = sums.every(length)
+        row, at, place = places_of(words.starts, length)
+        good = passes(prints[place], allowed)
+        if lengths is None:
+            good &= np.minimum(sizes[row], window) == length
+        yield batch_of(part, row[good], at[good], prints[place[good]], np.zeros((good.sum(), 0), np.int64), True)
+
+
+def windows_of(texts: DataFrame, window: int, allowed=None, lengths: list[int] | None = None) -> DataFrame:
+    """Windows of ``texts`` (id, version, text), those that the broadcast filter lets through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                yield template_windows(part, window, None if allowed is None else allowed.value)
-    return texts.mapInArrow(run, "id long, version int, at int, print long, slots array<long>")
+                yield from text_windows(part, window, None if allowed is None else allowed.value, lengths)
+    return texts.mapInArrow(run, "id long, version int, at int, plain boolean, print long, slots array<long>")
 
 
 def bit_filter(windows: DataFrame) -> np.ndarray:
@@ -122,8 +152,10 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     ``documents`` needs doc_id and text, ``benchmark`` item_id and text; other
     columns are ignored. An item is found if at least ``min_share`` of its windows
     of ``window`` template words stand in the document in their order, with
-    placeholders filled consistently. Items and texts with fewer words than a
-    window, null ones among them, match nothing, nor do items without an id. Repeated rows count once.
+    placeholders filled consistently. It is also found if all its words stand there,
+    whatever their case and punctuation; where under half of its windows have a
+    template, ``min_share`` of its windows of plain words are enough. Items without
+    words or without an id match nothing. Repeated rows count once.
 
     Returns doc_id, version (``hash(text)``, tells rows of one id apart), item_id
     and share.
@@ -132,19 +164,24 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     known = stored(windows_of(items, window), "benchmark-windows")
     allowed = documents.sparkSession.sparkContext.broadcast(bit_filter(known))
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("version"), "text")
-    item = ["item_id", "item_version"]
-    sizes = known.groupBy(F.col("id").alias("item_id"), F.col("version").alias("item_version")).agg(F.count("*").alias("windows"))
-    known = known.select(F.col("id").alias("item_id"), F.col("version").alias("item_version"), "print",
+    item = ["item_id", "item_version", "item_plain"]
+    sizes = (known.groupBy(F.col("id").alias("item_id"), F.col("version").alias("item_version"))
+             .agg(F.count_if("plain").alias("plain_windows"), F.count_if(~F.col("plain")).alias("template_windows")))
+    known = known.select(F.col("id").alias("item_id"), F.col("version").alias("item_version"), F.col("plain").alias("item_plain"), "print",
                          F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    met = windows_of(texts, window, allowed).join(known, "print")
+    short = F.size(F.filter(F.split("text", "[ \\t-\\r]+"), lambda word: word != ""))
+    lengths = [r[0] for r in items.select(F.least(short, F.lit(window)).alias("n")).where("n > 0").distinct().collect()]
+    met = windows_of(texts, window, allowed, lengths).join(known, "print")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     aligned = (met.groupBy("id", "version", *item, (F.col("at") - F.col("item_at")).alias("shift"))
                .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
                .where(F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")))
     found = (aligned.groupBy("id", "version", *item)
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
-             .join(sizes, item))
-    return (found.withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= min_share)
+             .join(sizes, item[:2]))
+    share = F.col("found") / F.when(F.col("item_plain"), F.col("plain_windows")).otherwise(F.col("template_windows"))
+    whole = F.col("item_plain") & (2 * F.col("template_windows") >= F.col("plain_windows"))
+    return (found.withColumn("share", share).where(F.col("share") >= F.when(whole, 1.0).otherwise(min_share))
             .groupBy(F.col("id").alias("doc_id"), "version", "item_id").agg(F.max("share").alias("share")))
 
 

@@ -34,6 +34,13 @@ def test_values_that_coincide(spark):
     assert [(r.doc_id, r.item_id) for r in find_benchmark(documents, items).collect()] == [(1, 1)]
 
 
+def test_short_items_and_items_without_a_template(spark):
+    items = [(1, "What is 12 times 7?"), (2, "NAME THE LARGEST RIVER OF THE OLD WORLD"), (3, "12 7 19 4 88 23 5 61"), (4, " \n"), (5, None)]
+    rows = [(i, f"Some words before. {text} And some after it.") for i, text in items] + [(9, "What is 13 times 7? 12 7 19 5 88 23 6 61")]
+    found = find_benchmark(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_no_rows(spark):
     assert found(spark, []) == set()
     documents = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
