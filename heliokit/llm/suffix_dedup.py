@@ -1,11 +1,11 @@
 """Remove byte strings that occur more than once in a corpus.
 
-The suffixes of all texts are sorted by most-significant-digit passes, and only
-to the threshold's depth: each pass deals suffixes into groups by their next
-bytes, suffixes alone in a group need no further order, and what is still
-together at the threshold's depth are exactly the repeated strings. The first
-passes look at sampled suffixes (``windows.anchors``) that every string of the
-threshold's length is bound to hold, so the sort never moves a row for every byte.
+Suffixes are grouped by a hash of their next bytes, in passes of growing depth, and
+not sorted: repeats need equal strings together, not in order. Suffixes alone in a
+group leave the search, and what is still together at the threshold's depth are exactly
+the repeated strings. The passes look at sampled suffixes (``windows.anchors``) that
+every string of the threshold's length is bound to hold. For 200 bytes that is about
+one row for 64 bytes of text in the first pass, where a sort would move one for each byte.
 """
 
 from __future__ import annotations
