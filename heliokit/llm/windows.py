@@ -80,13 +80,13 @@ def runs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[Slice]:
-    """Cut a batch into runs of rows with about SLICE_BYTES of text each; null texts are empty."""
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[Slice]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text each; null texts are empty."""
     texts = batch.column(column).cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
-    for first, last in runs(offsets, SLICE_BYTES):
+    for first, last in runs(offsets, size):
         yield Slice(batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                     offsets[first:last + 1] - offsets[first])
 
