@@ -129,9 +129,10 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = met.join(texts, ["h1", "h2"]).repartition(parts, "key")
     one, two = met.alias("one"), met.alias("two")
-    near = (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.first") < F.col("two.first"))
-                     & nearly_equal(F.col("one.line"), F.col("two.line"), max_edits))
-            .select("two.h1", "two.h2").distinct().withColumn("near", F.lit(True)))
+    # Whether any earlier line is near is enough, so each line stops at its first match.
+    near = (two.join(one, (F.col("one.key") == F.col("two.key")) & (F.col("one.first") < F.col("two.first"))
+                     & nearly_equal(F.col("one.line"), F.col("two.line"), max_edits), "left_semi")
+            .select("h1", "h2").distinct().withColumn("near", F.lit(True)))
 
     fates = (lines.groupBy("h1", "h2").agg(F.min(first).alias("first"), F.count("*").alias("copies"))
              .join(near, ["h1", "h2"], "left").where("copies > 1 or near"))
