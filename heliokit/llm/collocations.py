@@ -1,10 +1,11 @@
 """Find the phrases of two to five words that occur together more than chance has it.
 
 Words are ranked by frequency. Neighbouring frequent words are counted as pairs of
-ranks, which fall into square tiles: a tile with many pairs is counted by direct
-addressing in a dense array, the rest as sorted coordinates. Frequent pairs are ranked
-again and take the place of words, so two of them that overlap make a phrase one
-word longer, up to the longest.
+ranks, which fall into square tiles. A tile's pairs are its cells: many of them are
+counted by direct addressing in a dense array, few as sorted coordinates. Tiles of all
+texts are added up by their owners, first in shares, so that no owner meets each text.
+Frequent pairs are ranked again and take the place of words, so two of them that
+overlap make a phrase one word longer, up to the longest.
 
 Only phrases whose parts are frequent can be frequent themselves, so nothing is
 lost by leaving rare ones out at each step.
@@ -12,7 +13,7 @@ lost by leaving rare ones out at each step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -30,12 +31,18 @@ LONGEST = 5
 TOP = 2000
 #: Bytes of text whose words are numbered together.
 STRETCH_BYTES = 8 << 20
-#: Ranks along a tile's side, and pairs from which a tile is counted densely.
-TILE = 1024
-DENSE = TILE * TILE // 16
+#: Ranks along a tile's side, its cells, and pairs from which it is counted densely.
+TILE = 2048
+CELLS = TILE * TILE
+DENSE = CELLS // 16
+#: Shares into which a tile's rows are dealt.
+SHARES = 32
 
 WORDS_SCHEMA = "stretch long, lang string, steps array<int>, numbers array<int>, items array<struct<word:string,n:long>>"
-PAIRS_SCHEMA = "stretch long, steps array<int>, numbers array<int>, items array<struct<a:long,b:long,n:long>>"
+PAIRS_SCHEMA = ("stretch long, steps array<int>, numbers array<int>, "
+                "items array<struct<tile:long,first:int,steps:array<int>,counts:array<long>>>")
+TILE_SCHEMA = "tile long, steps array<int>, counts array<long>"
+KNOWN_SCHEMA = "stretch long, known array<struct<place:int,id:long>>"
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -76,28 +83,39 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["stretch", "lang", "steps", "numbers", "items"])
 
 
-def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs (a, b) of ranks, their counts, and the number of each input pair among them."""
-    tile = (a // TILE << 32) | b // TILE
-    _, tile, sizes = np.unique(tile, return_inverse=True, return_counts=True)
-    numbers = np.zeros(len(a), np.int32)
-    found = []
-    size = 0
-    for dense in np.flatnonzero(sizes >= DENSE):
-        at = np.flatnonzero(tile == dense)
-        cell = a[at] % TILE * TILE + b[at] % TILE
-        counts = np.bincount(cell, minlength=TILE * TILE)
-        cells = np.flatnonzero(counts)
-        number = np.zeros(TILE * TILE, np.int32)
-        number[cells] = np.arange(size, size + len(cells))
-        numbers[at] = number[cell]
-        found.append((cells // TILE + a[at[0]] // TILE * TILE, cells % TILE + b[at[0]] // TILE * TILE, counts[cells]))
-        size += len(cells)
-    at = np.flatnonzero(sizes[tile] < DENSE)
-    pairs, number, counts = np.unique(a[at] << 32 | b[at], return_inverse=True, return_counts=True)
-    numbers[at] = number + size
-    found.append((pairs >> 32, pairs & 0xFFFFFFFF, counts))
-    return *(np.concatenate(x) for x in zip(*found)), numbers
+def count_cells(cells: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of a tile in ascending order, and their total counts."""
+    if len(cells) >= DENSE:
+        sums = np.bincount(cells, counts, CELLS)
+        found = np.flatnonzero(sums)
+        return found, sums[found].astype(np.int64)
+    found, number = np.unique(cells, return_inverse=True)
+    return found, np.bincount(number, counts, len(found)).astype(np.int64)
+
+
+def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[list[tuple[int, np.ndarray, np.ndarray]], np.ndarray]:
+    """The tiles of pairs (a, b) of ranks, with their cells and counts, and each pair's number among all cells."""
+    tiles, which = np.unique(a // TILE << 32 | b // TILE, return_inverse=True)
+    order = np.argsort(which, kind="stable")
+    ends = np.cumsum(np.bincount(which))
+    cell = (a % TILE * TILE + b % TILE)[order]
+    numbers, blocks, size, start = np.empty(len(a), np.int32), [], 0, 0
+    for tile, end in zip(tiles.tolist(), ends.tolist()):
+        cells, counts = count_cells(cell[start:end])
+        numbers[order[start:end]] = np.searchsorted(cells, cell[start:end]) + size
+        blocks.append((tile, cells, counts))
+        size, start = size + len(cells), end
+    return blocks, numbers
+
+
+def lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(x) for x in arrays])].astype(np.int32)),
+                                    pa.array(np.concatenate(arrays), kind))
+
+
+def steps_between(cells: np.ndarray) -> np.ndarray:
+    """Ascending cells as the steps from one to the next, which compress well."""
+    return np.diff(cells, prepend=0)
 
 
 def pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,27 +124,105 @@ def pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for i in range(len(batch)):
             steps, numbers = (batch.column(c)[i].values.to_numpy() for c in ("steps", "numbers"))
             known = batch.column("known")[i].values
+            if known is None or not len(known):
+                continue
             place, ids = (known.field(c).to_numpy() for c in ("place", "id"))
-            order = np.argsort(ids)
-            ids = ids[order]
             rank = np.full(max(numbers.max(), place.max()) + 1, -1)
-            rank[place[order]] = np.arange(len(ids))
+            rank[place] = ids
             at, ranks = np.cumsum(steps), rank[numbers]
             at, ranks = at[ranks >= 0], ranks[ranks >= 0]
             follows = np.flatnonzero(at[1:] == at[:-1] + 1)
             if not len(follows):
                 continue
-            a, b, n, pair = count_pairs(ranks[follows], ranks[follows + 1])
+            blocks, pairs = count_pairs(ranks[follows], ranks[follows + 1])
+            tiles, cells, counts = zip(*blocks)
+            first = np.cumsum([0, *map(len, cells[:-1])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("stretch")[i:i + 1], listed(np.diff(at[follows], prepend=0).astype(np.int32)), listed(pair),
-                 listed(structs(a=ids[a], b=ids[b], n=n))], names=["stretch", "steps", "numbers", "items"])
+                [batch.column("stretch")[i:i + 1], listed(np.diff(at[follows], prepend=0).astype(np.int32)), listed(pairs),
+                 listed(structs(tile=np.array(tiles), first=first, steps=lists(list(map(steps_between, cells)), pa.int32()),
+                                counts=lists(counts, pa.int64())))], names=["stretch", "steps", "numbers", "items"])
+
+
+def add_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each tile, with the total counts of its cells, from rows in the order of their tiles."""
+    tile, parts, pending = None, [], 0
+
+    def total():
+        return count_cells(*map(np.concatenate, zip(*parts)))
+
+    def as_batch():
+        cells, counts = total()
+        return pa.RecordBatch.from_arrays([pa.array([tile]), listed(steps_between(cells).astype(np.int32)), listed(counts)],
+                                          names=["tile", "steps", "counts"])
+    for batch in batches:
+        for i, new in enumerate(batch.column("tile").to_pylist()):
+            if new != tile and parts:
+                yield as_batch()
+                parts, pending = [], 0
+            tile = new
+            parts.append((np.cumsum(batch.column("steps")[i].values.to_numpy()), batch.column("counts")[i].values.to_numpy()))
+            pending += len(parts[-1][0])
+            if pending > 2 * CELLS:
+                parts = [total()]
+                pending = len(parts[0][0])
+    if parts:
+        yield as_batch()
+
+
+def frequent_pairs(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The pairs of ranks that occur ``min_count`` times or more, from the total counts of tiles."""
+    def run(batches):
+        for batch in add_tiles(batches):
+            tile = batch.column("tile")[0].as_py()
+            cells, counts = np.cumsum(batch.column("steps")[0].values.to_numpy()), batch.column("counts")[0].values.to_numpy()
+            cells, counts = cells[counts >= min_count], counts[counts >= min_count]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((tile >> 32) * TILE + cells // TILE), pa.array((tile & 0xFFFFFFFF) * TILE + cells % TILE),
+                 pa.array(counts)], names=["a", "b", "f"])
+    return run
+
+
+def find_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The frequent pairs of each stretch, from rows in the order of their tiles, a tile's frequent cells first."""
+    cells = ids = np.zeros(0, np.int64)
+    tile = None
+    for batch in batches:
+        rows = zip(*(batch.column(c).to_pylist() for c in ("tile", "stretch", "first")))
+        for i, (new, stretch, first) in enumerate(rows):
+            if stretch is None:
+                frequent = batch.column("frequent")[i].values
+                cells, ids = (frequent.field(c).to_numpy() for c in ("cell", "id"))
+                order = np.argsort(cells)
+                cells, ids, tile = cells[order], ids[order], new
+            elif new == tile:
+                own = np.cumsum(batch.column("steps")[i].values.to_numpy())
+                at = np.minimum(np.searchsorted(cells, own), len(cells) - 1)
+                met = np.flatnonzero(cells[at] == own)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([stretch]), listed(structs(place=(met + first).astype(np.int32), id=ids[at[met]]))],
+                    names=["stretch", "known"])
 
 
 def ranked(phrases: DataFrame, label: str) -> DataFrame:
-    """The phrases with an ``id`` each, smaller for more frequent ones."""
+    """The phrases with their rank by frequency, from 0, as ``id``."""
     order = [F.desc("f"), F.col("lang"), F.col("phrase")]
-    return stored(phrases.repartitionByRange(*order).sortWithinPartitions(*order)
-                  .withColumn("id", F.monotonically_increasing_id()), label)
+    dealt = stored(phrases.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id() % (1 << 33)}), label)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (dealt.groupBy("part").agg(F.count("*").alias("rows"))
+               .select("part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset")))
+    return dealt.join(offsets, "part").withColumn("id", F.col("offset") + F.col("row")).drop("part", "row", "offset")
+
+
+def known_pairs(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The stretches whose tiles hold frequent pairs, each with the places and ids of these."""
+    cell = (F.col("a") % TILE * TILE + F.col("b") % TILE).cast("int").alias("cell")
+    frequent = (pairs.groupBy((F.shiftleft(F.floor(F.col("a") / TILE), 32) + F.floor(F.col("b") / TILE)).alias("tile"))
+                .agg(F.collect_list(F.struct(cell, "id")).alias("frequent"))
+                .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
+    return (tiles.select("tile", "share", "stretch", "first", "steps").unionByName(frequent, allowMissingColumns=True)
+            .repartition("tile", "share").sortWithinPartitions("share", "tile", F.asc_nulls_first("stretch"))
+            .mapInArrow(find_known, KNOWN_SCHEMA).groupBy("stretch").agg(F.flatten(F.collect_list("known")).alias("known")))
 
 
 def frequent_phrases(documents: DataFrame, min_count: int, longest: int) -> tuple[list[DataFrame], DataFrame]:
@@ -140,16 +236,21 @@ def frequent_phrases(documents: DataFrame, min_count: int, longest: int) -> tupl
     words = stored(listed_items(stretches).groupBy("lang", F.col("word").alias("phrase")).agg(F.sum("n").alias("f")), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     levels = [ranked(words.where(F.col("f") >= min_count), "phrases-1")]
-    found, keys = levels[0].select("lang", F.col("phrase").alias("word"), "id"), ["lang", "word"]
+    stretches = looked_up(stretches, levels[0].select("lang", F.col("phrase").alias("word"), "id"), ["lang", "word"],
+                          F.when(F.col("id").isNotNull(), F.struct("place", "id")))
     for size in range(2, longest + 1):
-        stretches = stored(looked_up(stretches, found, keys, F.struct("place", "id")).select("stretch", "steps", "numbers", "known")
-                           .mapInArrow(pair_neighbours, PAIRS_SCHEMA), f"pairs-{size}")
-        pairs = listed_items(stretches).groupBy("a", "b").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
+        stretches = stored(stretches.select("stretch", "steps", "numbers", "known").mapInArrow(pair_neighbours, PAIRS_SCHEMA),
+                           f"pairs-{size}")
+        tiles = listed_items(stretches).withColumn("share", F.pmod("stretch", F.lit(SHARES)).cast("int"))
+        pairs = (tiles.repartition("tile", "share").sortWithinPartitions("tile").select("tile", "steps", "counts")
+                 .mapInArrow(add_tiles, TILE_SCHEMA).repartition("tile").sortWithinPartitions("tile")
+                 .mapInArrow(frequent_pairs(min_count), "a long, b long, f long"))
         first = levels[-1].select(F.col("id").alias("a"), "lang", F.col("phrase").alias("first"))
         rest = levels[-1].select(F.col("id").alias("b"), F.substring_index("phrase", " ", -1).alias("last"))
         levels.append(ranked(pairs.join(first, "a").join(rest, "b")
                              .select("lang", F.concat_ws(" ", "first", "last").alias("phrase"), "f", "a", "b"), f"phrases-{size}"))
-        found, keys = levels[-1].select("a", "b", "id"), ["a", "b"]
+        if size < longest:
+            stretches = stretches.join(known_pairs(tiles, levels[-1]), "stretch")
     return levels, totals
 
 

@@ -39,9 +39,9 @@ def listed_items(stretches: DataFrame) -> DataFrame:
 
 
 def looked_up(stretches: DataFrame, found: DataFrame, keys: list[str], value: Column) -> DataFrame:
-    """The stretches with ``known``, a list of ``value`` for those of their items that ``found`` has by ``keys``.
+    """The stretches with ``known``, a list of ``value`` for their items, looked up in ``found`` by ``keys``.
 
-    Stretches without any such item are left out.
+    Items for which ``value`` is null are not in the list; it is empty or null where none is left.
     """
-    known = listed_items(stretches).join(found, keys).groupBy("stretch").agg(F.collect_list(value).alias("known"))
-    return stretches.join(known, "stretch")
+    known = listed_items(stretches).join(found, keys, "left").groupBy("stretch").agg(F.collect_list(value).alias("known"))
+    return stretches.join(known, "stretch", "left")

@@ -33,9 +33,9 @@ from heliokit.llm.storage import stored
 from heliokit.llm.windows import text_slices
 
 #: Bytes of text whose links are numbered together.
-STRETCH_BYTES = 8 << 20
+STRETCH_BYTES = 4 << 20
 #: Aligned parts after which those not met lately are forgotten, and the longest that are kept, in bytes.
-KEPT_PARTS = 300_000
+KEPT_PARTS = 120_000
 LONGEST_KEPT = 64
 WHITE = [chr(c).encode() for c in range(0x3001) if chr(c).isspace()]
 
@@ -296,8 +296,7 @@ def align_tokens(documents: DataFrame, byte_level_path: str, piece_path: str, di
     highest = F.max("count").over(Window.partitionBy("b"))
     known = looked_up(stretches, pairs.withColumn("best", (F.col("count") == highest).cast("int")), ["a", "b"],
                       F.struct("place", "best", "count"))
-    unlinked = stretches.where(F.size("items") == 0).withColumn("known", F.lit(None).cast(known.schema["known"].dataType))
-    return known.unionByName(unlinked).select("documents", "parts", "part_links", "links", "known").mapInArrow(add_up, RESULT_SCHEMA)
+    return known.select("documents", "parts", "part_links", "links", "known").mapInArrow(add_up, RESULT_SCHEMA)
 
 
 def alignment_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

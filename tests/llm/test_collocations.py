@@ -59,13 +59,15 @@ def test_phrases_equal_brute_force(spark, min_count, top):
 
 def test_pairs_are_counted_alike_in_dense_and_sparse_tiles(monkeypatch):
     rng = np.random.default_rng(1)
-    a, b = rng.integers(0, 3000, (2, 200_000)) ** 2 // 3000
+    a, b = rng.integers(0, 6000, (2, 200_000)) ** 2 // 6000
     expected = Counter(zip(a.tolist(), b.tolist()))
     for dense in (1, 2000, 1 << 40):
         monkeypatch.setattr(module, "DENSE", dense)
-        left, right, n, number = count_pairs(a, b)
-        assert dict(zip(zip(left.tolist(), right.tolist()), n.tolist())) == expected
-        assert (left[number] == a).all() and (right[number] == b).all()
+        blocks, numbers = count_pairs(a, b)
+        pairs = [((t >> 32) * module.TILE + c // module.TILE, (t & 0xFFFFFFFF) * module.TILE + c % module.TILE, n)
+                 for t, cells, counts in blocks for c, n in zip(cells.tolist(), counts.tolist())]
+        assert {(x, y): n for x, y, n in pairs} == expected and len(pairs) == len(expected)
+        assert [pairs[i][:2] for i in numbers.tolist()] == list(zip(a.tolist(), b.tolist()))
 
 
 def test_no_documents(spark):
