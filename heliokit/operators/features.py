@@ -69,12 +69,14 @@ def drop_warmup(df: DataFrame, rows: int = WARMUP_ROWS) -> DataFrame:
               .filter(F.col("_row") > rows).drop("_row"))
 
 
+def prepare_rows(merged: DataFrame, threshold: float = OUTAGE_IRRADIATION) -> DataFrame:
+    """Merged readings without outages, clipped, with what follows from each row alone."""
+    return temp_diff(calendar_features(clip_nonnegative(outage_filter(merged, threshold))))
+
+
 def build_features(merged: DataFrame, threshold: float = OUTAGE_IRRADIATION) -> DataFrame:
     """Merged readings to the 22-column feature table."""
-    staged = clip_nonnegative(outage_filter(merged, threshold))
-    staged = temp_diff(calendar_features(staged))
-    staged = rolling_mean(lag_features(staged))
-    return drop_warmup(staged).select(*schemas.FEATURE_COLUMNS)
+    return drop_warmup(rolling_mean(lag_features(prepare_rows(merged, threshold)))).select(*schemas.FEATURE_COLUMNS)
 
 
 def cleaning_audit(merged: DataFrame, threshold: float = OUTAGE_IRRADIATION) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heliokit import schemas
-from heliokit.operators import clean, features, metrics, model, prepare
+from heliokit.operators import clean, feature_store, features, metrics, model, prepare
 from heliokit.plans.common import (DEFAULT_PLANT_2, feature_rows, raw_readings, score_rows,
                                    scaled_rows, scored_test_rows, stored_model)
 from heliokit.plans.readings import clean_merge_stage
@@ -66,6 +66,16 @@ def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_stage(stages, clean.clean_merge(gen, wea))
 
 
+def update_feature_table(spark: SparkSession, tables_dir: str, since: dt.datetime = prepare.DEFAULT_CUT) -> DataFrame:
+    """A stored feature table of the readings received before ``since``, brought up to date with all later ones."""
+    path = new_run_dir(spark, "feature-store")
+    earlier = F.col("received_at") < F.lit(str(since)).cast("timestamp_ntz")
+    readings = raw_readings(spark, tables_dir)
+    for part in (earlier, ~earlier):
+        feature_store.update_features(*(rows.where(part) for rows in readings), path)
+    return feature_store.read_features(spark, path)
+
+
 def scale_split_features(spark: SparkSession, tables_dir: str,
                          cut: dt.datetime = prepare.DEFAULT_CUT) -> DataFrame:
     """Scaled train and test rows plus stored per-plant state."""
