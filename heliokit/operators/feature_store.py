@@ -35,6 +35,13 @@ def stored_days(spark: SparkSession, path: str, version: int) -> DataFrame:
             else spark.createDataFrame([], DAYS_SCHEMA))
 
 
+def rows_of(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
+    """The stored rows of the listed days; versions that hold none of them are not read."""
+    versions = [r["version"] for r in days.where("version is not null").select("version").distinct().collect()]
+    return (read_versions(spark, f"{path}/series", SERIES, max(versions, default=0)).where(F.col("version").isin(versions))
+            .join(days.select(*DAY, "version"), [*DAY, "version"], "left_semi"))
+
+
 def days_to_compute(days: DataFrame, added: DataFrame) -> DataFrame:
     """The days whose features ``added`` rows change (``changes``), and those needed to compute them."""
     series = Window.partitionBy("PLANT_ID", "SOURCE_KEY").orderBy("reading_date")
@@ -65,9 +72,8 @@ def update_features(generation_raw: DataFrame, weather_raw: DataFrame, path: str
     days = stored_days(spark, path, new - 1)
     write_table(days_to_compute(days, rows.groupBy(*DAY).agg(F.count("*").alias("added"))), f"{path}/open-days/{new}")
     open_days = spark.read.parquet(f"{path}/open-days/{new}")
-    names = [c for c in schemas.FEATURE_COLUMNS[:16]]
-    stored = (read_versions(spark, f"{path}/series", SERIES, new - 1)
-              .join(open_days.select(*DAY, "version"), [*DAY, "version"], "left_semi").select(*names))
+    names = schemas.FEATURE_COLUMNS[:16]
+    stored = rows_of(spark, path, open_days).select(*names)
     series = features.rolling_mean(features.lag_features(stored.unionByName(rows.select(*names))))
     changed = (series.withColumn("reading_date", F.to_date("DATE_TIME"))
                .join(open_days.where("changes").select(*DAY), DAY, "left_semi").select(*schemas.FEATURE_COLUMNS))
@@ -80,7 +86,5 @@ def update_features(generation_raw: DataFrame, weather_raw: DataFrame, path: str
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """The feature table at ``path``: every reading with two or more before it in its series."""
-    version = current_version(spark, path)
-    return (read_versions(spark, f"{path}/series", SERIES, version)
-            .join(stored_days(spark, path, version), [*DAY, "version"], "left_semi")
+    return (rows_of(spark, path, stored_days(spark, path, current_version(spark, path)))
             .where(F.col("AC_POWER_lag_30m").isNotNull()).select(*schemas.FEATURE_COLUMNS))

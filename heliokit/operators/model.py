@@ -88,10 +88,12 @@ def load_terms(terms: DataFrame, features=tuple(schemas.MODEL_FEATURES)) -> dict
     return got
 
 
-def linear_score(coefficients: dict[str, float], features=tuple(schemas.MODEL_FEATURES)) -> Column:
-    """intercept + sum(coefficient x column), summed in feature order."""
+def linear_score(coefficients: dict[str, float], features=tuple(schemas.MODEL_FEATURES),
+                 values: dict[str, Column] | None = None) -> Column:
+    """intercept + sum(coefficient x value), summed in feature order. Values are the columns of that name by default."""
+    values = values or {c: F.col(c) for c in features}
     total = reduce(lambda a, b: a + b,
-                   [F.col(c) * F.lit(float(coefficients[c])) for c in features])
+                   [values[c] * F.lit(float(coefficients[c])) for c in features])
     return total + F.lit(float(coefficients["intercept"]))
 
 

@@ -75,8 +75,12 @@ def _same_day(left: DataFrame, right: DataFrame) -> Column:
 
 
 def _rows_of(spark: SparkSession, table_path: str, parts: DataFrame) -> DataFrame:
-    """The readings of the listed plant-days, each from the version that holds it."""
-    rows = spark.read.schema(KEYED_SCHEMA).parquet(f"{table_path}/data")
+    """The readings of the listed plant-days, each from the version that holds it.
+
+    Versions that hold none of them are not read.
+    """
+    versions = [r["version"] for r in parts.select("version").distinct().collect()]
+    rows = spark.read.schema(KEYED_SCHEMA).parquet(f"{table_path}/data").where(F.col("version").isin(versions))
     return rows.join(parts, (rows["version"] == parts["version"]) & _same_day(rows, parts), "left_semi")
 
 

@@ -63,6 +63,11 @@ def read_inverter_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("PLANT_ID", "SOURCE_KEY", F.col("code").alias("SOURCE_KEY_encoded")))
 
 
+def read_scenario_plants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plant that each what-if request is for."""
+    return spark.read.schema("scenario_id long, PLANT_ID long").parquet(_path(tables_dir, "scenario_plants"))
+
+
 def read_logger_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Raw readings from the loggers' CSV files anywhere under ``path``.
 

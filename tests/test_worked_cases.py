@@ -126,13 +126,13 @@ def test_normalize_and_single_hour(spark):
 
 def test_default_scenario_baseline_and_dashboard(spark):
     parsed = scenario.scenario_parse(requests(spark, ['{"humidity_start": 40}']))
-    hours = scenario.hourly_weather(parsed).withColumn("power", scenario.physical_power())
-    fc = scenario.scenario_energy(hours).first()
+    forecast = scenario.scenario_energy(scenario.scenario_normalize(parsed), scenario.physical_power)
+    fc = forecast.first()
     assert fc.total_energy_kwh == 3639.08 and fc.peak_power == 642.91
     assert [h.power for h in fc.hourly_data] == [0.0, 115.22, 259.19, 406.51, 533.68, 618.51, 642.91,
                                                  594.62, 468.44]
     assert [h.temperature for h in fc.hourly_data] == [20.0, 21.2, 22.5, 23.8, 25.0, 26.2, 27.5, 28.8, 30.0]
-    dash = scenario.dashboard(scenario.scenario_energy(hours), scenario.scenario_normalize(parsed)).first()
+    dash = scenario.dashboard(forecast).first()
     assert (dash.homes_start, dash.homes_end, dash.ratio_start, dash.ratio_end) == (0, 390, 0.0, 33.5)
     assert (dash.band_start, dash.band_end, dash.trend, dash.duration_hours) == ("Low", "Medium", "climbing", 8)
 
