@@ -30,9 +30,9 @@ MIN_COUNT = 100
 LONGEST = 5
 TOP = 2000
 #: Bytes of text whose words are numbered together.
-STRETCH_BYTES = 8 << 20
+STRETCH_BYTES = 4 << 20
 #: Ranks along a tile's side, its cells, and pairs from which it is counted densely.
-TILE = 2048
+TILE = 1024
 CELLS = TILE * TILE
 DENSE = CELLS // 16
 #: Shares into which a tile's rows are dealt.

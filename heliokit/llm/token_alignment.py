@@ -33,10 +33,12 @@ from heliokit.llm.storage import stored
 from heliokit.llm.windows import text_slices
 
 #: Bytes of text whose links are numbered together.
-STRETCH_BYTES = 4 << 20
+STRETCH_BYTES = 2 << 20
 #: Aligned parts after which those not met lately are forgotten, and the longest that are kept, in bytes.
-KEPT_PARTS = 120_000
+KEPT_PARTS = 60_000
 LONGEST_KEPT = 64
+#: Parts that are encoded and aligned at a time.
+CHUNK = 16_384
 WHITE = [chr(c).encode() for c in range(0x3001) if chr(c).isspace()]
 
 ALIGNED_SCHEMA = ("stretch long, documents array<struct<doc_id:long,n_a:long,n_b:long,n_groups:long,n_parts:int,groups:string>>, "
@@ -164,11 +166,14 @@ class Aligner:
         found = {c: self.earlier[c] for c in contents if c in self.earlier and c not in self.known}
         self.known.update(found)
         new = [c for c in contents if c not in self.known]
-        texts = [c.decode() for c in new]
-        a = [e.ids for e in self.byte_level.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        # The piece model adds the first space itself, but nothing to an empty text.
-        b = [ids or [self.pieces.piece_to_id("▁")] for ids in self.pieces.encode(texts, num_threads=1)]
-        fresh = dict(zip(new, self.align([b" " + c for c in new], list(zip(a, b)))))
+        fresh = {}
+        for start in range(0, len(new), CHUNK):
+            chunk = new[start:start + CHUNK]
+            texts = [c.decode() for c in chunk]
+            a = [e.ids for e in self.byte_level.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+            # The piece model adds the first space itself, but nothing to an empty text.
+            b = [ids or [self.pieces.piece_to_id("▁")] for ids in self.pieces.encode(texts, num_threads=1)]
+            fresh.update(zip(chunk, self.align([b" " + c for c in chunk], list(zip(a, b)))))
         aligned = [fresh[c] if c in fresh else self.known[c] for c in contents]
         self.known.update((c, part) for c, part in fresh.items() if len(c) <= LONGEST_KEPT)
         if len(self.known) > KEPT_PARTS:
