@@ -240,7 +240,7 @@ def frequent_phrases(documents: DataFrame, min_count: int, longest: int) -> tupl
                           F.when(F.col("id").isNotNull(), F.struct("place", "id")))
     for size in range(2, longest + 1):
         stretches = stored(stretches.select("stretch", "steps", "numbers", "known").mapInArrow(pair_neighbours, PAIRS_SCHEMA),
-                           f"pairs-{size}")
+                           f"pairs-{size}", batch_rows=8)
         tiles = listed_items(stretches).withColumn("share", F.pmod("stretch", F.lit(SHARES)).cast("int"))
         pairs = (tiles.repartition("tile", "share").sortWithinPartitions("tile").select("tile", "steps", "counts")
                  .mapInArrow(add_tiles, TILE_SCHEMA).repartition("tile").sortWithinPartitions("tile")

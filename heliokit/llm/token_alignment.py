@@ -301,7 +301,8 @@ def align_tokens(documents: DataFrame, byte_level_path: str, piece_path: str, di
     highest = F.max("count").over(Window.partitionBy("b"))
     known = looked_up(stretches, pairs.withColumn("best", (F.col("count") == highest).cast("int")), ["a", "b"],
                       F.struct("place", "best", "count"))
-    return known.select("documents", "parts", "part_links", "links", "known").mapInArrow(add_up, RESULT_SCHEMA)
+    return stored(known.select("documents", "parts", "part_links", "links", "known").mapInArrow(add_up, RESULT_SCHEMA),
+                  "token-links", batch_rows=4)
 
 
 def alignment_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
