@@ -46,17 +46,17 @@ def clip_nonnegative(df: DataFrame, cols=("DC_POWER", "AC_POWER", "DAILY_YIELD")
     return df.withColumns({c: F.when(F.col(c) < 0, F.lit(0.0)).otherwise(F.col(c)) for c in cols})
 
 
-def lag_features(df: DataFrame, cols=("AC_POWER", "IRRADIATION"), offsets=(1, 2)) -> DataFrame:
+def lag_features(df: DataFrame, cols=("AC_POWER", "IRRADIATION"), offsets=(1, 2), series=None) -> DataFrame:
     """Value 1 and 2 rows earlier in the inverter's series: ``_lag_15m`` and ``_lag_30m``."""
-    w = series_window()
+    w = series or series_window()
     names = {1: "lag_15m", 2: "lag_30m"}
     return df.withColumns({f"{c}_{names.get(k, f'lag_{k}')}": F.lag(c, k).over(w)
                            for c in cols for k in offsets})
 
 
-def rolling_mean(df: DataFrame, rows: int = 4) -> DataFrame:
+def rolling_mean(df: DataFrame, rows: int = 4, series=None) -> DataFrame:
     """Mean of this row and up to ``rows - 1`` earlier ones (partial frames count)."""
-    w = series_window().rowsBetween(-(rows - 1), 0)
+    w = (series or series_window()).rowsBetween(-(rows - 1), 0)
     return df.withColumns({
         "rolling_irrad_1h": F.avg("IRRADIATION").over(w),
         "rolling_temp_1h": F.avg("AMBIENT_TEMPERATURE").over(w),
@@ -79,6 +79,19 @@ def build_features(merged: DataFrame, threshold: float = OUTAGE_IRRADIATION) ->
     return drop_warmup(rolling_mean(lag_features(prepare_rows(merged, threshold)))).select(*schemas.FEATURE_COLUMNS)
 
 
+def build_features_with_removed(merged: DataFrame, threshold: float = OUTAGE_IRRADIATION) -> DataFrame:
+    """The feature table, and the rows that it leaves out, told apart by ``removed``: 'no', 'outage' or 'warmup'.
+
+    Outages form series of their own, so they change no other row's lags or means.
+    """
+    outage = F.coalesce(outage_flag(threshold), F.lit(False))
+    series = Window.partitionBy(*SERIES_KEYS, "outage").orderBy(*SERIES_ORDER)
+    rows = temp_diff(calendar_features(clip_nonnegative(merged.withColumn("outage", outage))))
+    rows = rolling_mean(lag_features(rows, series=series), series=series).withColumn("place", F.row_number().over(series))
+    removed = F.when(F.col("outage"), "outage").when(F.col("place") <= WARMUP_ROWS, "warmup").otherwise("no")
+    return rows.select(*schemas.FEATURE_COLUMNS, removed.alias("removed"))
+
+
 def cleaning_audit(merged: DataFrame, threshold: float = OUTAGE_IRRADIATION) -> DataFrame:
     """Per plant: merged, outage, warm-up and kept rows of the feature stage.
 

@@ -40,9 +40,17 @@ PREDICTION_COLUMNS = ["DATE_TIME", "PLANT_ID", "SOURCE_KEY", "AC_POWER", "SOURCE
 
 
 def feature_stage(stages: StageStore, merged: DataFrame) -> DataFrame:
-    """Write the feature table per plant."""
-    return stages.table("features", lambda: features.build_features(merged),
-                       schema=FEATURES_SCHEMA, partition_by=["PLANT_ID"])
+    """Write the feature table per plant, and log how many rows of each plant it leaves out.
+
+    The rows left out are written beside it, in folders that reading the features skips.
+    """
+    schema = T.StructType([*FEATURES_SCHEMA.fields, T.StructField("removed", T.StringType())])
+    rows = stages.table("features", lambda: features.build_features_with_removed(merged),
+                        schema=schema, partition_by=["removed", "PLANT_ID"])
+    if stages.actions["features"] == "built":
+        for r in rows.where("removed <> 'no'").groupBy("PLANT_ID", "removed").count().orderBy("PLANT_ID", "removed").toLocalIterator():
+            log.info("features of plant %s: %d %s rows removed", r["PLANT_ID"], r["count"], r["removed"])
+    return rows.where("removed = 'no'").drop("removed")
 
 
 def scale_stage(stages: StageStore, feats: DataFrame, cut: dt.datetime = prepare.DEFAULT_CUT) -> DataFrame:
@@ -305,7 +313,7 @@ def resume_feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
             rows.append((attempt, stage, action))
     report = spark.createDataFrame(rows, "attempt string, stage string, action string")
     counts = (read_table(spark, stages.path("merged")).select(F.lit("merged").alias("stage"))
-              .unionByName(read_table(spark, stages.path("features")).select(F.lit("features").alias("stage")))
+              .unionByName(read_table(spark, stages.path("features")).where("removed = 'no'").select(F.lit("features").alias("stage")))
               .unionByName(read_table(spark, stages.path("quarantine")).select(F.lit("quarantine").alias("stage")))
               .groupBy("stage").agg(F.count(F.lit(1)).alias("rows")))
     return report.join(counts, "stage", "left").select("attempt", "stage", "action", "rows")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliokit import schemas
-from heliokit.operators import clean, features, profile, quality, upsert
+from heliokit.operators import charts, clean, features, profile, quality, upsert
 from heliokit.plans.common import merged_readings, raw_readings
 from heliokit.session import apply_job_conf, new_run_dir
 from heliokit.sources import tables
@@ -94,6 +94,12 @@ def daily_energy_by_inverter(spark: SparkSession, tables_dir: str, tolerance: fl
     return quality.daily_energy(upsert.latest_readings(clean.valid_time_rows(gen)), tolerance)
 
 
+def chart_series(spark: SparkSession, tables_dir: str, width: int = 200) -> DataFrame:
+    """Each inverter's current readings, reduced to those that draw the same line chart."""
+    gen, _ = raw_readings(spark, tables_dir)
+    return charts.chart_series(upsert.latest_readings(clean.valid_time_rows(gen)), width)
+
+
 def merge_csv_readings(spark: SparkSession, generation_csv: str, weather_csv: str, out_dir: str) -> DataFrame:
     """Clean and join the loggers' CSV files; ``out_dir`` gets the merged table per plant and the rejects.
 

@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 log = logging.getLogger(__name__)
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Spaces around a text belong to it, and a quote within one is doubled.
+CSV_OPTIONS = {"header": "true", "timestampNTZFormat": CSV_TIME_FORMAT, "timestampFormat": CSV_TIME_FORMAT,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -49,15 +52,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 def csv_sink(df: DataFrame, path: str, by: list[str] | None = None) -> None:
     """Headered CSV, one folder per value of ``by``, times as 'yyyy-MM-dd HH:mm:ss'."""
-    write_table(df, path, by, fmt="csv", header="true", timestampNTZFormat=CSV_TIME_FORMAT,
-                timestampFormat=CSV_TIME_FORMAT)
+    write_table(df, path, by, fmt="csv", **CSV_OPTIONS)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headered CSV with a declared schema (never inferred)."""
-    return read_table(spark, path, schema, fmt="csv", header="true",
-                      timestampNTZFormat=CSV_TIME_FORMAT, timestampFormat=CSV_TIME_FORMAT,
-                      mode="FAILFAST")
+    return read_table(spark, path, schema, fmt="csv", mode="FAILFAST", **CSV_OPTIONS)
 
 
 def metrics_json_sink(df: DataFrame, path: str) -> None:
