@@ -11,10 +11,10 @@ function gives the same state from anywhere.
 from __future__ import annotations
 
 import sys
-import unicodedata
 from functools import cache
 
 import numpy as np
+import tiktoken
 
 # What a code point is. A white-space run's last sign stands apart if text follows it.
 LETTER, NUMBER, OTHER, SPACE, LAST_BLANK, LAST_OTHER, SHORT, LONG = range(8)
@@ -24,12 +24,18 @@ IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, BLANK, CUT_2, CUT_1, DONE = range(8)
 
 @cache
 def code_point_classes() -> np.ndarray:
-    """LETTER, NUMBER, SPACE or OTHER for each Unicode code point."""
-    kinds = {"L": LETTER, "N": NUMBER, "Z": SPACE}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)),
-                        np.uint8, sys.maxunicode + 1)
-    table[9:14] = SPACE
-    table[0x85] = SPACE
+    """LETTER, NUMBER, SPACE or OTHER for each Unicode code point.
+
+    The tokenizer library itself sorts them, so that letters new to Unicode count as it has them.
+    """
+    # Surrogates are no characters of a text.
+    points = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([i]): i for i in range(256)}
+    table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", SPACE)):
+        matches = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        found = bytes(matches.encode_ordinary(points)).decode()
+        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return table
 
 

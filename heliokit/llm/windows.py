@@ -17,11 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64, 256, dtype=np.uint64, endpoint=False)
 SLICE_BYTES = 1 << 19
+LONGEST_SUMMED = 256
 LOW_32 = np.uint64(0xFFFFFFFF)
 
 _powers = {}
@@ -110,6 +112,9 @@ def split_words(data: np.ndarray, starts: np.ndarray) -> Words:
     closes[cuts] = True
     begin, end = np.flatnonzero(opens), np.flatnonzero(closes)
     values = Sums(BYTE_VALUES[data]).at(begin, end) if len(begin) else np.zeros(0, np.uint64)
+    # Sums modulo 2**64 cannot tell some patterns of a thousand letters and more apart.
+    for i in np.flatnonzero(end - begin > LONGEST_SUMMED):
+        values[i] = xxhash.xxh3_64_intdigest(data[begin[i]:end[i]].tobytes())
     return Words(begin, end, values, np.searchsorted(begin, starts))
 
 

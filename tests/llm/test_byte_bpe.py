@@ -38,6 +38,14 @@ def test_ids_equal_the_library_and_round_trip(spark):
         assert len(r.ends) == len(r.ids) and (not r.ends or r.ends[-1] == len(text.encode()))
 
 
+def test_every_code_point_is_split_as_the_library_does(spark):
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    rows = [(i, "".join(f"{c}a1{c} " for c in points[i:i + 4096])) for i in range(0, len(points), 4096)]
+    own = library()
+    for r in encode(spark.createDataFrame(rows, "doc_id long, text string"), RANKS).collect():
+        assert r.ids == own.encode_ordinary(rows[r.doc_id // 4096][1]), hex(r.doc_id)
+
+
 def test_report_covers_the_table(spark, sf0001):
     own = library()
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()

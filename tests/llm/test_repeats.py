@@ -80,6 +80,14 @@ def test_words_equal_brute_force(spark, width):
     assert Counter(got) == Counter(brute_words(rows, width))
 
 
+def test_long_words_of_one_pattern_differ(spark):
+    # Words of a and b by the parity of a number's bits, and by its opposite: running sums give both one hash.
+    words = ["".join("ab"[(i.bit_count() + k) % 2] for i in range(1024)) for k in (0, 1)]
+    rows = [(k, " ".join([word] + [str(i) for i in range(49)]), None, None) for k, word in enumerate(words)]
+    got = drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert Counter(map(tuple, got)) == Counter(brute_words(rows, 50))
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_repeated_bytes(empty).count() == 0
