@@ -35,6 +35,9 @@ SCALED_SCHEMA = T.StructType(
 
 BACKTEST_CUTS = (dt.datetime(2020, 5, 28), dt.datetime(2020, 6, 4), dt.datetime(2020, 6, 11))
 
+BACKTEST_SCHEMA = ("cut timestamp_ntz, scope string, train_rows long, test_rows long, MAE double, RMSE double, "
+                   "R2_Score double")
+
 PREDICTION_COLUMNS = ["DATE_TIME", "PLANT_ID", "SOURCE_KEY", "AC_POWER", "SOURCE_KEY_encoded",
                       "is_plant_2", "predicted_AC_POWER"]
 
@@ -179,7 +182,12 @@ def score_new_readings(spark: SparkSession, tables_dir: str, plant_2: int = DEFA
 
 
 def backtest(stages: StageStore, feats: DataFrame, cut: dt.datetime, horizon: dt.timedelta, plant_2: int) -> DataFrame:
-    """Fit on the rows before ``cut`` and measure the fit on those of the ``horizon`` after it."""
+    """Fit on the rows before ``cut`` and measure the fit on those of the ``horizon`` after it.
+
+    A cut with no rows before it gives no rows.
+    """
+    if feats.where(F.col("DATE_TIME") < F.lit(str(cut)).cast("timestamp_ntz")).isEmpty():
+        return stages.spark.createDataFrame([], BACKTEST_SCHEMA)
     rows = feats.where(F.col("DATE_TIME") < F.lit(str(cut + horizon)).cast("timestamp_ntz"))
     scaled = stages.table(f"scaled-{cut:%Y%m%d%H%M%S}", lambda: prepare.scale_split(rows, cut)[0])
     scored = score_rows(scaled, model.load_terms(fit_model(stages.spark, scaled, plant_2)), plant_2)

@@ -100,7 +100,8 @@ def test_train_metrics_consistent_with_numpy(spark, sf001):
 
 
 def test_backtest_matches_numpy_at_one_cut(spark, sf001):
-    report = {r.scope: r for r in modeling.rolling_backtest(spark, sf001, (dt.datetime(2020, 6, 4),)).collect()}
+    report = {r.scope: r for r in modeling.rolling_backtest(
+        spark, sf001, (dt.datetime(2020, 1, 1), dt.datetime(2020, 6, 4))).collect()}
     scaled, _, _ = scaled_rows(spark, sf001, dt.datetime(2020, 6, 4))
     rows = prepare.plant_indicator(scaled, 7310001).where("DATE_TIME < timestamp_ntz'2020-06-11 00:00:00'").toPandas()
     design = np.column_stack([np.ones(len(rows)), rows[schemas.MODEL_FEATURES].to_numpy(dtype=float)])
