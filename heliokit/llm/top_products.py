@@ -5,6 +5,8 @@ queries that it can still serve: with the best scores known so far, a query need
 some least cosine in the bucket. If that is above one, the bucket is left out. If
 it is high, the query's largest coordinate rules out most of the bucket; otherwise
 only vectors that are too short are left out. What remains is verified by products.
+Products of doubles are exact up to EXACT; where a bucket could hold larger ones, they
+are taken in whole numbers.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ BUCKET_ROWS = 4096
 QUERY_ROWS = 512
 #: From this cosine on, one coordinate says enough to be looked at first.
 COORDINATE_COSINE = 0.6
+#: Up to here, sums of whole numbers in doubles are exact.
+EXACT = 2.0**53
+#: The score that every query is sure to reach before any is known.
+NO_BOUND = np.iinfo(np.int64).min
 BLOCK = "width int, rows binary, ids binary, vectors binary"
 
 
@@ -59,6 +65,22 @@ def unpack(width: int, rows: bytes, ids: bytes, vectors: bytes) -> tuple[np.ndar
     return np.frombuffer(rows, np.int64), np.frombuffer(ids, np.int64), np.frombuffer(vectors, np.float64).reshape(-1, width)
 
 
+def products(bucket: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+    """Exact inner products as longs, ``largest`` being more than any of them.
+
+    Whole numbers wrap around where they leave a long, and back again where the sum fits
+    in one. Sums that don't fit count as the long's own limit.
+    """
+    rough = bucket @ query
+    if largest < EXACT:
+        return rough.astype(np.int64)
+    exact = bucket.astype(np.int64) @ query.astype(np.int64)
+    limits = np.iinfo(np.int64)
+    over = np.abs(rough) >= 2.0**63 * (1 - 1e-12)
+    wrapped = over & ((exact < 0) != (rough < 0)) | (np.abs(rough) >= 2.0**63 * (1 + 1e-12))
+    return np.where(wrapped, np.where(rough < 0, limits.min, limits.max), exact)
+
+
 def survivors(query: np.ndarray, length: float, least: float, bucket: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Places in the bucket (longest first) whose product with ``query`` may reach ``least``."""
     if not len(lengths) or length == 0 or least <= 0:
@@ -66,7 +88,7 @@ def survivors(query: np.ndarray, length: float, least: float, bucket: np.ndarray
     cosine = least / (length * max(lengths[0], 1e-9)) - 1e-9
     if cosine > 1:
         return np.zeros(0, np.int64)
-    places = np.arange(np.searchsorted(-lengths, -(least / length - 1e-6), "right"))
+    places = np.arange(np.searchsorted(-lengths, -(least / length * (1 - 1e-9) - 1e-6), "right"))
     if cosine < COORDINATE_COSINE:
         return places
     focus = int(np.argmax(np.abs(query)))
@@ -83,15 +105,17 @@ def best_of(pair: dict, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query of a block: its id, and ids and scores of the bucket's k best rows that may reach its bound."""
     q_rows, q_ids, queries = unpack(*(pair[f"q_{c}"] for c in ("width", "rows", "ids", "vectors")))
     rows, ids, bucket = unpack(*(pair[c] for c in ("width", "rows", "ids", "vectors")))
-    least = np.frombuffer(pair["bounds"], np.float64) if pair.get("bounds") else np.full(len(q_rows), -np.inf)
+    least = np.frombuffer(pair["bounds"], np.int64) if pair.get("bounds") else np.full(len(q_rows), NO_BOUND)
     width = max(queries.shape[1], bucket.shape[1])
     queries, bucket = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (queries, bucket))
     lengths = np.sqrt((bucket * bucket).sum(axis=1))
     for i, query in enumerate(queries):
-        places = survivors(query, float(np.sqrt(query @ query)), least[i], bucket, lengths)
+        length = float(np.sqrt(query @ query))
+        places = survivors(query, length, float(least[i]), bucket, lengths)
         places = places[rows[places] != q_rows[i]]
-        scores = bucket[places] @ query
-        best = np.lexsort((ids[places], -scores))[:k]
+        scores = products(bucket[places], query, length * float(lengths.max(initial=0)) * (1 + 1e-9))
+        places, scores = places[scores >= least[i]], scores[scores >= least[i]]
+        best = np.lexsort((ids[places], ~scores))[:k]
         yield int(q_rows[i]), int(q_ids[i]), ids[places][best], scores[best]
 
 
@@ -99,7 +123,7 @@ def score_blocks(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in batch.to_pylist():
-                found = [np.stack([np.full(len(ids), row), np.full(len(ids), query), ids, scores.astype(np.int64)])
+                found = [np.stack([np.full(len(ids), row), np.full(len(ids), query), ids, scores])
                          for row, query, ids, scores in best_of(pair, k)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)],
                                                  names=["row", "query_id", "vec_id", "score"])
@@ -111,7 +135,7 @@ def bound_blocks(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in batch.to_pylist():
-                bounds = np.array([scores[-1] if len(scores) == k else -np.inf for *_, scores in best_of(pair, k)], np.float64)
+                bounds = np.array([scores[-1] if len(scores) == k else NO_BOUND for *_, scores in best_of(pair, k)], np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([pair["q_width"]], pa.int32()), *(pa.array([x], pa.binary()) for x in
                      (pair["q_rows"], pair["q_ids"], pair["q_vectors"], bounds.tobytes()))],
@@ -126,7 +150,8 @@ def top_products(embeddings: DataFrame, is_query, k: int = K) -> DataFrame:
     Components x count as floor(1024 x). Vectors that are null or hold null, NaN or
     infinite components take no part; shorter vectors are padded with zeros. Ties go
     to the smaller vec_id. Rows that share an id are vectors of their own. The
-    stated queries meet all rows in blocks of thousands, not row by row.
+    stated queries meet all rows in blocks of thousands, not row by row. Components and
+    scores beyond a long count as its limit.
 
     Returns query_id, rank (from 1), vec_id and score.
     """

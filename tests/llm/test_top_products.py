@@ -39,6 +39,20 @@ def test_products_equal_brute_force(spark, monkeypatch):
     assert got == brute_force(exact, lambda v: v % 10 == 0)
 
 
+def test_large_components_score_exactly(spark):
+    near = 1 / 1024
+    rows = [(1, [1e5, near]), (2, [1e5, near]), (3, [1e5, 0.0]), (4, [1e5, 2 * near]), (5, [-1e5, near]), (6, [3e6, -3e6])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = Counter(tuple(r) for r in tp.top_products(table, F.lit(True), 3).collect())
+    assert got == brute_force(rows, lambda v: True, 3)
+
+
+def test_scores_beyond_a_long(spark):
+    table = spark.createDataFrame([(1, [1e9]), (2, [1e9]), (3, [-1e9])], "vec_id long, embedding array<double>")
+    got = {tuple(r) for r in tp.top_products(table, F.col("vec_id") == 1).collect()}
+    assert got == {(1, 1, 2, 2**63 - 1), (1, 2, 3, -2**63)}
+
+
 def test_few_and_no_rows(spark):
     schema = "vec_id long, embedding array<float>"
     one = F.col("vec_id") == 1
