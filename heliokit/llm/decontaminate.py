@@ -5,6 +5,9 @@ template when its values change. Windows of template words are matched by a hash
 join. A match stands if one and the same value in the question always meets one
 and the same value in the document.
 
+A capital at the start of a sentence may or may not mean a name, so texts are read
+both ways, and each reading is matched with its own kind.
+
 Questions that are short, or made mostly of numbers and names, have no template to
 speak of. So windows of the words themselves are matched as well.
 """
@@ -41,8 +44,10 @@ degree degrees celsius fahrenheit kelvin mph kph watt watts kw kwh volt volts jo
 
 LITERAL, NUMBER, UNIT = range(3)
 NAME = 3
-#: Keeps windows of plain words apart from template windows.
-PLAIN = np.uint64(0x5851F42D4C957F2D)
+#: How a window is read: as template, as plain words, or as template with names at the start of sentences.
+TEMPLATE, PLAIN, NAMES_FIRST = range(3)
+#: Keep the windows of each reading apart.
+SALTS = np.array([0, 0x5851F42D4C957F2D, 0x2545F4914F6CDD1D], np.uint64)
 CAPITAL, ENDS = 4, 8
 
 
@@ -80,16 +85,16 @@ def passes(prints: np.ndarray, allowed: np.ndarray | None) -> np.ndarray:
     return (allowed[(high >> np.uint64(6)).astype(np.int64)] >> (high & np.uint64(63)) & np.uint64(1)) > 0
 
 
-def batch_of(part, row: np.ndarray, at: np.ndarray, prints: np.ndarray, slots: np.ndarray, plain: bool) -> pa.RecordBatch:
+def batch_of(part, row: np.ndarray, at: np.ndarray, prints: np.ndarray, slots: np.ndarray, reading: int) -> pa.RecordBatch:
     own = part.rows.select(["id", "version"]).take(pa.array(row))
     ends = pa.array(np.arange(len(row) + 1, dtype=np.int32) * slots.shape[1])
     return pa.RecordBatch.from_arrays(
-        [*own.columns, pa.array(at.astype(np.int32)), pa.array(np.full(len(row), plain)), pa.array(prints.view(np.int64)),
-         pa.ListArray.from_arrays(ends, pa.array(slots.ravel()))], names=["id", "version", "at", "plain", "print", "slots"])
+        [*own.columns, pa.array(at.astype(np.int32)), pa.array(np.full(len(row), reading, np.int32)), pa.array(prints.view(np.int64)),
+         pa.ListArray.from_arrays(ends, pa.array(slots.ravel()))], names=["id", "version", "at", "reading", "print", "slots"])
 
 
 def text_windows(part, window: int, allowed: np.ndarray | None, lengths: list[int] | None) -> Iterator[pa.RecordBatch]:
-    """Windows of template words with at least half of them literal, and windows of plain words.
+    """Windows of template words with at least half of them literal, in both readings, and windows of plain words.
 
     Plain windows have each of ``lengths`` words; without it, ``window`` words or
     all words of a shorter text.
@@ -102,19 +107,19 @@ def text_windows(part, window: int, allowed: np.ndarray | None, lengths: list[in
     begins = np.zeros(len(packed) + 1, bool)
     begins[words.starts] = True
     begins[1:] |= (shape & ENDS) > 0
-    kind = shape & 3
-    kind[(kind == LITERAL) & ((shape & CAPITAL) > 0) & ~begins[:-1]] = NAME
     value = packed & ~np.uint64(15)
-    prints = Sums(mix(np.where(kind == LITERAL, value, kind.astype(np.uint64)))).every(window)
     row, at, place = places_of(words.starts, window)
-    literal = np.r_[0, np.cumsum(kind == LITERAL)]
-    good = 2 * (literal[place + window] - literal[place]) >= window
-    good &= passes(prints[place], allowed)
-    row, at, place = row[good], at[good], place[good]
-    around = place[:, None] + np.arange(window)
-    slots = np.where(kind[around] == LITERAL, 0, value[around].view(np.int64)) if len(place) else np.zeros((0, window), np.int64)
-    yield batch_of(part, row, at, prints[place], slots, False)
-    sums = Sums(mix(value ^ PLAIN))
+    for reading in (TEMPLATE, NAMES_FIRST):
+        kind = shape & 3
+        kind[(kind == LITERAL) & ((shape & CAPITAL) > 0) & ((reading == NAMES_FIRST) | ~begins[:-1])] = NAME
+        prints = Sums(mix(np.where(kind == LITERAL, value, kind.astype(np.uint64)) ^ SALTS[reading])).every(window)
+        literal = np.r_[0, np.cumsum(kind == LITERAL)]
+        good = 2 * (literal[place + window] - literal[place]) >= window
+        good &= passes(prints[place], allowed)
+        around = place[good][:, None] + np.arange(window)
+        slots = np.where(kind[around] == LITERAL, 0, value[around].view(np.int64)) if good.any() else np.zeros((0, window), np.int64)
+        yield batch_of(part, row[good], at[good], prints[place[good]], slots, reading)
+    sums = Sums(mix(value ^ SALTS[PLAIN]))
     sizes = np.diff(words.starts)
     for length in range(1, window + 1) if lengths is None else lengths:
         prints = sums.every(length)
@@ -122,7 +127,7 @@ def text_windows(part, window: int, allowed: np.ndarray | None, lengths: list[in
         good = passes(prints[place], allowed)
         if lengths is None:
             good &= np.minimum(sizes[row], window) == length
-        yield batch_of(part, row[good], at[good], prints[place[good]], np.zeros((good.sum(), 0), np.int64), True)
+        yield batch_of(part, row[good], at[good], prints[place[good]], np.zeros((good.sum(), 0), np.int64), PLAIN)
 
 
 def windows_of(texts: DataFrame, window: int, allowed=None, lengths: list[int] | None = None) -> DataFrame:
@@ -131,7 +136,7 @@ def windows_of(texts: DataFrame, window: int, allowed=None, lengths: list[int] |
         for batch in batches:
             for part in text_slices(batch):
                 yield from text_windows(part, window, None if allowed is None else allowed.value, lengths)
-    return texts.mapInArrow(run, "id long, version int, at int, plain boolean, print long, slots array<long>")
+    return texts.mapInArrow(run, "id long, version int, at int, reading int, print long, slots array<long>")
 
 
 def bit_filter(windows: DataFrame) -> np.ndarray:
@@ -152,7 +157,9 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     ``documents`` needs doc_id and text, ``benchmark`` item_id and text; other
     columns are ignored. An item is found if at least ``min_share`` of its windows
     of ``window`` template words stand in the document in their order, with
-    placeholders filled consistently. It is also found if all its words stand there,
+    placeholders filled consistently. Where most of its windows have a template even if
+    each capital at the start of a sentence is a placeholder, these windows count as well.
+    It is also found if all its words stand there,
     whatever their case and punctuation; where under half of its windows have a
     template, ``min_share`` of its windows of plain words are enough. Items without
     words or without an id match nothing. Repeated rows count once.
@@ -164,10 +171,10 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     known = stored(windows_of(items, window), "benchmark-windows")
     allowed = documents.sparkSession.sparkContext.broadcast(bit_filter(known))
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("version"), "text")
-    item = ["item_id", "item_version", "item_plain"]
+    item = ["item_id", "item_version", "item_reading"]
     sizes = (known.groupBy(F.col("id").alias("item_id"), F.col("version").alias("item_version"))
-             .agg(F.count_if("plain").alias("plain_windows"), F.count_if(~F.col("plain")).alias("template_windows")))
-    known = known.select(F.col("id").alias("item_id"), F.col("version").alias("item_version"), F.col("plain").alias("item_plain"), "print",
+             .agg(*(F.count_if(F.col("reading") == reading).alias(f"windows_{reading}") for reading in (TEMPLATE, PLAIN, NAMES_FIRST))))
+    known = known.select(F.col("id").alias("item_id"), F.col("version").alias("item_version"), F.col("reading").alias("item_reading"), "print",
                          F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     short = F.size(F.filter(F.split("text", "[ \\t-\\r]+"), lambda word: word != ""))
     lengths = [r[0] for r in items.select(F.least(short, F.lit(window)).alias("n")).where("n > 0").distinct().collect()]
@@ -179,8 +186,12 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     found = (aligned.groupBy("id", "version", *item)
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
              .join(sizes, item[:2]))
-    share = F.col("found") / F.when(F.col("item_plain"), F.col("plain_windows")).otherwise(F.col("template_windows"))
-    whole = F.col("item_plain") & (2 * F.col("template_windows") >= F.col("plain_windows"))
+    plain = F.col("item_reading") == PLAIN
+    windows = F.when(plain, F.col(f"windows_{PLAIN}")).when(F.col("item_reading") == TEMPLATE, F.col(f"windows_{TEMPLATE}"))
+    share = F.col("found") / windows.otherwise(F.col(f"windows_{NAMES_FIRST}"))
+    whole = plain & (2 * F.col(f"windows_{TEMPLATE}") >= F.col(f"windows_{PLAIN}"))
+    # Of an item that is mostly names and numbers in this reading, too little is left to tell it by.
+    found = found.where((F.col("item_reading") != NAMES_FIRST) | (2 * F.col(f"windows_{NAMES_FIRST}") >= F.col(f"windows_{PLAIN}")))
     return (found.withColumn("share", share).where(F.col("share") >= F.when(whole, 1.0).otherwise(min_share))
             .groupBy(F.col("id").alias("doc_id"), "version", "item_id").agg(F.max("share").alias("share")))
 

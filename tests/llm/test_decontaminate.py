@@ -34,6 +34,21 @@ def test_values_that_coincide(spark):
     assert [(r.doc_id, r.item_id) for r in find_benchmark(documents, items).collect()] == [(1, 1)]
 
 
+def test_names_at_the_start_of_sentences(spark):
+    # Word problems made up for this test.
+    problems = ["{a} has {x} apples. {b} has {y} apples. {a} gives {b} {z} apples. How many apples does {b} have now?",
+                "{a} walks {x} miles to school every day. {b} walks {y} miles less than {a}. How far does {b} walk in {z} days?",
+                "{b} reads {x} pages before lunch. After lunch {b} reads {y} more. {a} reads {z} pages in total. Who reads more?"]
+    fill = lambda text, *values: text.format(**dict(zip("abxyz", values)))
+    items = [(i, fill(p, "Tom", "Ann", 3, 5, 2)) for i, p in enumerate(problems)]
+    names = [("Lea", "Bob", 14, 6, 9), ("Kim", "Max", 7, 8, 4), ("Eva", "Jon", 21, 30, 11), ("Sue", "Tim", 2, 2, 2)]
+    rows = [(10 * j + i, "It began so. " + fill(p, *v) + " That was all.") for j, v in enumerate(names) for i, p in enumerate(problems)]
+    clean = [(1000, "Rain has fallen since noon. Nobody has seen the sun. The wind gives the trees no rest. How many hours does it last?"),
+             (1001, "Apples ripen late. Lea has a garden. Bob walks home every day after school and reads before lunch.")]
+    got = find_benchmark(spark.createDataFrame(rows + clean, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, i % 10) for i, _ in rows}
+
+
 def test_short_items_and_items_without_a_template(spark):
     items = [(1, "What is 12 times 7?"), (2, "NAME THE LARGEST RIVER OF THE OLD WORLD"), (3, "12 7 19 4 88 23 5 61"), (4, " \n"), (5, None)]
     rows = [(i, f"Some words before. {text} And some after it.") for i, text in items] + [(9, "What is 13 times 7? 12 7 19 5 88 23 6 61")]
