@@ -27,12 +27,12 @@ def module_temp_estimate(ambient: Column, irradiation: Column, gain: float = HEA
 
 
 def baseline_power(irradiation: Column, ambient: Column, hour: Column,
-                   capacity: float = RATED_KW) -> Column:
-    """Model-free power in kW, rounded to 2 places; 0 outside hours 6 to 19."""
+                   capacity: float = RATED_KW, digits: int | None = 2) -> Column:
+    """Model-free power in kW, rounded to ``digits`` places if given; 0 outside hours 6 to 19."""
     loss = F.greatest(F.lit(0.0), (module_temp_estimate(ambient, irradiation) - F.lit(REFERENCE_TEMP))
                       * F.lit(LOSS_PER_DEGREE))
     time_factor = F.sin((hour - F.lit(FIRST_HOUR)) / F.lit(DAYLIGHT_SPAN) * F.lit(math.pi))
     power = irradiation * F.lit(capacity) * (F.lit(1.0) - loss) * time_factor
     raw = F.when((hour < FIRST_HOUR) | (hour > LAST_HOUR), F.lit(0.0)).otherwise(
         F.greatest(F.lit(0.0), power))
-    return round_half_even(raw, 2)
+    return raw if digits is None else round_half_even(raw, digits)

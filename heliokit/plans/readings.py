@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliokit import schemas
-from heliokit.operators import charts, clean, features, profile, quality, upsert
+from heliokit.operators import charts, clean, features, prepare, profile, quality, summaries, upsert
+from heliokit.operators import trend_band as band
 from heliokit.plans.common import merged_readings, raw_readings
 from heliokit.session import apply_job_conf, new_run_dir
 from heliokit.sources import tables
@@ -130,6 +131,11 @@ def outage_audit_by_inverter(spark: SparkSession, tables_dir: str, threshold: fl
     return quality.outage_audit_by_inverter(merged_readings(spark, tables_dir), threshold)
 
 
+def outage_log(spark: SparkSession, tables_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Outages of each inverter among cleaned joined readings, across nights and days."""
+    return quality.outage_log(merged_readings(spark, tables_dir), threshold)
+
+
 def inverter_availability(spark: SparkSession, tables_dir: str, threshold: float = 0.1) -> DataFrame:
     """Availability of each inverter by day, ranked within its plant."""
     return quality.inverter_availability(merged_readings(spark, tables_dir), threshold)
@@ -190,6 +196,24 @@ def trend_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.trend_line(merged_readings(spark, tables_dir))
 
 
+def trend_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 95 % band around each plant's trend line."""
+    stages = StageStore(spark, new_run_dir(spark, "trend-band"))
+    columns = ["PLANT_ID", "IRRADIATION", "DC_POWER"]
+    return band.trend_band(stages.table("readings", lambda: merged_readings(spark, tables_dir).select(*columns)))
+
+
+def weekly_summaries(spark: SparkSession, tables_dir: str, since: dt.datetime = prepare.DEFAULT_CUT) -> DataFrame:
+    """Each week's figures from stored daily summaries: of the readings received before ``since``, then of all later ones."""
+    path = new_run_dir(spark, "summaries")
+    earlier = F.col("received_at") < F.lit(str(since)).cast("timestamp_ntz")
+    gen, wea = raw_readings(spark, tables_dir)
+    for delivery, part in (("earlier", earlier), ("later", ~earlier)):
+        summaries.add_delivery(gen.where(part), wea.where(part), path, delivery)
+    daily = summaries.read_summaries(spark, path).withColumn("week_start", F.trunc("reading_date", "week"))
+    return summaries.period_summaries(daily, "week_start")
+
+
 def weather_join_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid-time raw readings joined to raw weather, for exploration."""
     gen, wea = raw_readings(spark, tables_dir)

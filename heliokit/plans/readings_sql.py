@@ -162,6 +162,22 @@ SELECT PLANT_ID, SOURCE_KEY, DATE_TIME::DATE AS reading_date, count(*) AS readin
 FROM merged GROUP BY PLANT_ID, SOURCE_KEY, DATE_TIME::DATE
 HAVING count(*) FILTER (WHERE IRRADIATION > 0.1::DOUBLE AND AC_POWER = 0) > 0"""
 
+OUTAGE_LOG_SQL = CLEANED_READINGS_CTES + """,
+times AS (
+  SELECT PLANT_ID, SOURCE_KEY, DATE_TIME, bool_and(AC_POWER = 0) AS down,
+         0.25 * avg(CASE WHEN hour(DATE_TIME) < 6 OR hour(DATE_TIME) > 19 THEN 0.0
+                         ELSE greatest(0.0, IRRADIATION * 1400 * (1 - greatest(0.0,
+                              (AMBIENT_TEMPERATURE + IRRADIATION * 25.0 - 25) * 0.004))
+                              * sin((hour(DATE_TIME) - 6) / 13.0 * pi())) END) AS kwh
+  FROM merged WHERE IRRADIATION > 0.1::DOUBLE GROUP BY PLANT_ID, SOURCE_KEY, DATE_TIME),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE NOT down) OVER (PARTITION BY PLANT_ID, SOURCE_KEY ORDER BY DATE_TIME) AS others,
+         max(DATE_TIME) OVER (PARTITION BY PLANT_ID, SOURCE_KEY) AS latest
+  FROM times)
+SELECT PLANT_ID, SOURCE_KEY, min(DATE_TIME) AS outage_start, max(DATE_TIME) AS outage_end, count(*) AS down_times,
+       sum(kwh) AS lost_kwh, max(DATE_TIME) = max(latest) AS ongoing
+FROM runs WHERE down GROUP BY PLANT_ID, SOURCE_KEY, others"""
+
 CLEANING_AUDIT_SQL = CLEANED_READINGS_CTES + """,
 per AS (
   SELECT PLANT_ID, SOURCE_KEY, count(*) AS m,
