@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heliokit import schemas
-from heliokit.operators import clean, feature_store, features, metrics, model, prepare
+from heliokit.operators import clean, feature_store, features, metrics, model, plant_models, prepare
 from heliokit.plans.common import (DEFAULT_PLANT_2, feature_rows, raw_readings, score_rows,
                                    scaled_rows, scored_test_rows, stored_model)
 from heliokit.plans.readings import clean_merge_stage
@@ -35,6 +35,9 @@ SCALED_SCHEMA = T.StructType(
 
 BACKTEST_CUTS = (dt.datetime(2020, 5, 28), dt.datetime(2020, 6, 4), dt.datetime(2020, 6, 11))
 
+PLANT_MODELS_SCHEMA = ("PLANT_ID long, train_rows long, test_rows long, own_MAE double, own_RMSE double, "
+                       "pooled_MAE double, pooled_RMSE double")
+
 BACKTEST_SCHEMA = ("cut timestamp_ntz, scope string, train_rows long, test_rows long, MAE double, RMSE double, "
                    "R2_Score double")
 
@@ -145,6 +148,21 @@ def train_pooled_model(spark: SparkSession, tables_dir: str, plant_2: int = DEFA
     return read_table(spark, stages.path("state_model_terms"), schemas.MODEL_TERMS)
 
 
+def train_plant_models(spark: SparkSession, tables_dir: str, plant_2: int = DEFAULT_PLANT_2) -> DataFrame:
+    """Fit each plant a model of its own, and compare it with the pooled one on the plant's hold-out rows.
+
+    The terms of all models are stored. Without any train rows there is no row.
+    """
+    stages = StageStore(spark, new_run_dir(spark, "plant-models"))
+    scaled = stages.table("scaled", lambda: scaled_rows(spark, tables_dir)[0], schema=SCALED_SCHEMA)
+    train = scaled.where("split = 'train'")
+    if train.isEmpty():
+        return spark.createDataFrame([], PLANT_MODELS_SCHEMA)
+    own = stages.table("state_plant_terms", lambda: plant_models.fit_plants(train))
+    pooled = stages.table("state_model_terms", lambda: fit_model(spark, scaled, plant_2), schema=schemas.MODEL_TERMS)
+    return plant_models.compare_models(plant_models.predict_plants(score_rows(scaled, model.load_terms(pooled), plant_2), own))
+
+
 def train_fit_metrics(spark: SparkSession, tables_dir: str, plant_2: int = DEFAULT_PLANT_2) -> DataFrame:
     """Training-set MAE, RMSE and R2 of a freshly fitted pooled model."""
     stages = StageStore(spark, new_run_dir(spark, "train-fit"))
