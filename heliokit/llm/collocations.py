@@ -14,7 +14,7 @@ lost by leaving rare ones out at each step.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,11 @@ LONGEST = 5
 TOP = 2000
 #: Bytes of text whose words are numbered together.
 STRETCH_BYTES = 4 << 20
-#: Ranks along a tile's side, its cells, and pairs from which it is counted densely.
-TILE = 1024
-CELLS = TILE * TILE
+#: Ranks along a tile's side: of words, and of phrases, whose pairs are far more thinly spread.
+WORD_TILE = 1024
+PHRASE_TILE = 4096
+#: Cells of the largest tile that is counted densely, which it is from a sixteenth as many pairs on.
+CELLS = WORD_TILE * WORD_TILE
 DENSE = CELLS // 16
 #: Shares into which a tile's rows are dealt.
 SHARES = 32
@@ -83,9 +85,9 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["stretch", "lang", "steps", "numbers", "items"])
 
 
-def count_cells(cells: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def count_cells(cells: np.ndarray, counts: np.ndarray | None = None, side: int = WORD_TILE) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells of a tile in ascending order, and their total counts."""
-    if len(cells) >= DENSE:
+    if len(cells) >= DENSE and side <= WORD_TILE:
         sums = np.bincount(cells, counts, CELLS)
         found = np.flatnonzero(sums)
         return found, sums[found].astype(np.int64)
@@ -93,15 +95,15 @@ def count_cells(cells: np.ndarray, counts: np.ndarray | None = None) -> tuple[np
     return found, np.bincount(number, counts, len(found)).astype(np.int64)
 
 
-def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[list[tuple[int, np.ndarray, np.ndarray]], np.ndarray]:
+def count_pairs(a: np.ndarray, b: np.ndarray, side: int) -> tuple[list[tuple[int, np.ndarray, np.ndarray]], np.ndarray]:
     """The tiles of pairs (a, b) of ranks, with their cells and counts, and each pair's number among all cells."""
-    tiles, which = np.unique(a // TILE << 32 | b // TILE, return_inverse=True)
+    tiles, which = np.unique(a // side << 32 | b // side, return_inverse=True)
     order = np.argsort(which, kind="stable")
     ends = np.cumsum(np.bincount(which))
-    cell = (a % TILE * TILE + b % TILE)[order]
+    cell = (a % side * side + b % side)[order]
     numbers, blocks, size, start = np.empty(len(a), np.int32), [], 0, 0
     for tile, end in zip(tiles.tolist(), ends.tolist()):
-        cells, counts = count_cells(cell[start:end])
+        cells, counts = count_cells(cell[start:end], side=side)
         numbers[order[start:end]] = np.searchsorted(cells, cell[start:end]) + size
         blocks.append((tile, cells, counts))
         size, start = size + len(cells), end
@@ -118,37 +120,39 @@ def steps_between(cells: np.ndarray) -> np.ndarray:
     return np.diff(cells, prepend=0)
 
 
-def pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pair_neighbours(side: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of frequent items that directly follow one another, as the next items of their stretch."""
-    for batch in batches:
-        for i in range(len(batch)):
-            steps, numbers = (batch.column(c)[i].values.to_numpy() for c in ("steps", "numbers"))
-            known = batch.column("known")[i].values
-            if known is None or not len(known):
-                continue
-            place, ids = (known.field(c).to_numpy() for c in ("place", "id"))
-            rank = np.full(max(numbers.max(), place.max()) + 1, -1)
-            rank[place] = ids
-            at, ranks = np.cumsum(steps), rank[numbers]
-            at, ranks = at[ranks >= 0], ranks[ranks >= 0]
-            follows = np.flatnonzero(at[1:] == at[:-1] + 1)
-            if not len(follows):
-                continue
-            blocks, pairs = count_pairs(ranks[follows], ranks[follows + 1])
-            tiles, cells, counts = zip(*blocks)
-            first = np.cumsum([0, *map(len, cells[:-1])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("stretch")[i:i + 1], listed(np.diff(at[follows], prepend=0).astype(np.int32)), listed(pairs),
-                 listed(structs(tile=np.array(tiles), first=first, steps=lists(list(map(steps_between, cells)), pa.int32()),
-                                counts=lists(counts, pa.int64())))], names=["stretch", "steps", "numbers", "items"])
+    def run(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                steps, numbers = (batch.column(c)[i].values.to_numpy() for c in ("steps", "numbers"))
+                known = batch.column("known")[i].values
+                if known is None or not len(known):
+                    continue
+                place, ids = (known.field(c).to_numpy() for c in ("place", "id"))
+                rank = np.full(max(numbers.max(), place.max()) + 1, -1)
+                rank[place] = ids
+                at, ranks = np.cumsum(steps), rank[numbers]
+                at, ranks = at[ranks >= 0], ranks[ranks >= 0]
+                follows = np.flatnonzero(at[1:] == at[:-1] + 1)
+                if not len(follows):
+                    continue
+                blocks, pairs = count_pairs(ranks[follows], ranks[follows + 1], side)
+                tiles, cells, counts = zip(*blocks)
+                first = np.cumsum([0, *map(len, cells[:-1])]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("stretch")[i:i + 1], listed(np.diff(at[follows], prepend=0).astype(np.int32)), listed(pairs),
+                     listed(structs(tile=np.array(tiles), first=first, steps=lists(list(map(steps_between, cells)), pa.int32()),
+                                    counts=lists(counts, pa.int64())))], names=["stretch", "steps", "numbers", "items"])
+    return run
 
 
-def add_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def add_tiles(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
     """One row for each tile, with the total counts of its cells, from rows in the order of their tiles."""
-    tile, parts, pending = None, [], 0
+    tile, parts, pending, limit = None, [], 0, 2 * CELLS
 
     def total():
-        return count_cells(*map(np.concatenate, zip(*parts)))
+        return count_cells(*map(np.concatenate, zip(*parts)), side=side)
 
     def as_batch():
         cells, counts = total()
@@ -158,26 +162,27 @@ def add_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, new in enumerate(batch.column("tile").to_pylist()):
             if new != tile and parts:
                 yield as_batch()
-                parts, pending = [], 0
+                parts, pending, limit = [], 0, 2 * CELLS
             tile = new
             parts.append((np.cumsum(batch.column("steps")[i].values.to_numpy()), batch.column("counts")[i].values.to_numpy()))
             pending += len(parts[-1][0])
-            if pending > 2 * CELLS:
+            if pending > limit:
                 parts = [total()]
                 pending = len(parts[0][0])
+                limit = 2 * max(CELLS, pending)
     if parts:
         yield as_batch()
 
 
-def frequent_pairs(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def frequent_pairs(min_count: int, side: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The pairs of ranks that occur ``min_count`` times or more, from the total counts of tiles."""
     def run(batches):
-        for batch in add_tiles(batches):
+        for batch in add_tiles(batches, side):
             tile = batch.column("tile")[0].as_py()
             cells, counts = np.cumsum(batch.column("steps")[0].values.to_numpy()), batch.column("counts")[0].values.to_numpy()
             cells, counts = cells[counts >= min_count], counts[counts >= min_count]
             yield pa.RecordBatch.from_arrays(
-                [pa.array((tile >> 32) * TILE + cells // TILE), pa.array((tile & 0xFFFFFFFF) * TILE + cells % TILE),
+                [pa.array((tile >> 32) * side + cells // side), pa.array((tile & 0xFFFFFFFF) * side + cells % side),
                  pa.array(counts)], names=["a", "b", "f"])
     return run
 
@@ -214,10 +219,10 @@ def ranked(phrases: DataFrame, label: str) -> DataFrame:
     return dealt.join(offsets, "part").withColumn("id", F.col("offset") + F.col("row")).drop("part", "row", "offset")
 
 
-def known_pairs(tiles: DataFrame, pairs: DataFrame) -> DataFrame:
+def known_pairs(tiles: DataFrame, pairs: DataFrame, side: int) -> DataFrame:
     """The stretches whose tiles hold frequent pairs, each with the places and ids of these."""
-    cell = (F.col("a") % TILE * TILE + F.col("b") % TILE).cast("int").alias("cell")
-    frequent = (pairs.groupBy((F.shiftleft(F.floor(F.col("a") / TILE), 32) + F.floor(F.col("b") / TILE)).alias("tile"))
+    cell = (F.col("a") % side * side + F.col("b") % side).cast("int").alias("cell")
+    frequent = (pairs.groupBy((F.shiftleft(F.floor(F.col("a") / side), 32) + F.floor(F.col("b") / side)).alias("tile"))
                 .agg(F.collect_list(F.struct(cell, "id")).alias("frequent"))
                 .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
     return (tiles.select("tile", "share", "stretch", "first", "steps").unionByName(frequent, allowMissingColumns=True)
@@ -239,18 +244,19 @@ def frequent_phrases(documents: DataFrame, min_count: int, longest: int) -> tupl
     stretches = looked_up(stretches, levels[0].select("lang", F.col("phrase").alias("word"), "id"), ["lang", "word"],
                           F.when(F.col("id").isNotNull(), F.struct("place", "id")))
     for size in range(2, longest + 1):
-        stretches = stored(stretches.select("stretch", "steps", "numbers", "known").mapInArrow(pair_neighbours, PAIRS_SCHEMA),
+        side = WORD_TILE if size == 2 else PHRASE_TILE
+        stretches = stored(stretches.select("stretch", "steps", "numbers", "known").mapInArrow(pair_neighbours(side), PAIRS_SCHEMA),
                            f"pairs-{size}", batch_rows=8)
         tiles = listed_items(stretches).withColumn("share", F.pmod("stretch", F.lit(SHARES)).cast("int"))
         pairs = (tiles.repartition("tile", "share").sortWithinPartitions("tile").select("tile", "steps", "counts")
-                 .mapInArrow(add_tiles, TILE_SCHEMA).repartition("tile").sortWithinPartitions("tile")
-                 .mapInArrow(frequent_pairs(min_count), "a long, b long, f long"))
+                 .mapInArrow(partial(add_tiles, side=side), TILE_SCHEMA).repartition("tile").sortWithinPartitions("tile")
+                 .mapInArrow(frequent_pairs(min_count, side), "a long, b long, f long"))
         first = levels[-1].select(F.col("id").alias("a"), "lang", F.col("phrase").alias("first"))
         rest = levels[-1].select(F.col("id").alias("b"), F.substring_index("phrase", " ", -1).alias("last"))
         levels.append(ranked(pairs.join(first, "a").join(rest, "b")
                              .select("lang", F.concat_ws(" ", "first", "last").alias("phrase"), "f", "a", "b"), f"phrases-{size}"))
         if size < longest:
-            stretches = stretches.join(known_pairs(tiles, levels[-1]), "stretch")
+            stretches = stretches.join(known_pairs(tiles, levels[-1], side), "stretch")
     return levels, totals
 
 

@@ -57,14 +57,15 @@ def test_phrases_equal_brute_force(spark, min_count, top):
     assert sorted(map(tuple, got.collect())) == brute(rows, min_count, top)
 
 
-def test_pairs_are_counted_alike_in_dense_and_sparse_tiles(monkeypatch):
+@pytest.mark.parametrize("side", [module.WORD_TILE, module.PHRASE_TILE])
+def test_pairs_are_counted_alike_in_dense_and_sparse_tiles(monkeypatch, side):
     rng = np.random.default_rng(1)
     a, b = rng.integers(0, 6000, (2, 200_000)) ** 2 // 6000
     expected = Counter(zip(a.tolist(), b.tolist()))
     for dense in (1, 2000, 1 << 40):
         monkeypatch.setattr(module, "DENSE", dense)
-        blocks, numbers = count_pairs(a, b)
-        pairs = [((t >> 32) * module.TILE + c // module.TILE, (t & 0xFFFFFFFF) * module.TILE + c % module.TILE, n)
+        blocks, numbers = count_pairs(a, b, side)
+        pairs = [((t >> 32) * side + c // side, (t & 0xFFFFFFFF) * side + c % side, n)
                  for t, cells, counts in blocks for c, n in zip(cells.tolist(), counts.tolist())]
         assert {(x, y): n for x, y, n in pairs} == expected and len(pairs) == len(expected)
         assert [pairs[i][:2] for i in numbers.tolist()] == list(zip(a.tolist(), b.tolist()))
