@@ -115,3 +115,10 @@ def test_codes_beyond_one_block_add_up(spark):
 def test_a_forecast_moves_no_rows(spark, sf0001):
     plan = forecasts.forecast_scenarios(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_a_request_is_parsed_once(spark, sf0001):
+    """Filters and hours that follow the parsing must not bring it in again for each field they mention."""
+    for query in (forecasts.scenario_hourly_weather,):
+        plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parse_json(") + plan.count("parseJson") == 1
