@@ -8,7 +8,7 @@ from heliokit.plans import modeling
 from heliokit.sources.stores import StageStore
 
 
-@pytest.mark.parametrize("job", [modeling.rolling_backtest, modeling.train_pooled_model])
+@pytest.mark.parametrize("job", [modeling.rolling_backtest, modeling.train_pooled_model, modeling.train_fit_metrics])
 def test_scaled_rows_are_not_stored_beside_the_features(spark, sf0001, monkeypatch, job):
     stored, table = [], StageStore.table
 
