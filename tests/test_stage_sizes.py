@@ -8,7 +8,8 @@ from heliokit.plans import modeling
 from heliokit.sources.stores import StageStore
 
 
-@pytest.mark.parametrize("job", [modeling.rolling_backtest, modeling.train_pooled_model, modeling.train_fit_metrics])
+@pytest.mark.parametrize("job", [modeling.rolling_backtest, modeling.train_pooled_model, modeling.train_fit_metrics,
+                                 modeling.train_plant_models])
 def test_scaled_rows_are_not_stored_beside_the_features(spark, sf0001, monkeypatch, job):
     stored, table = [], StageStore.table
 
