@@ -119,6 +119,6 @@ def test_a_forecast_moves_no_rows(spark, sf0001):
 
 def test_a_request_is_parsed_once(spark, sf0001):
     """Filters and hours that follow the parsing must not bring it in again for each field they mention."""
-    for query in (forecasts.scenario_hourly_weather, forecasts.scenario_model_features, forecasts.scenario_score, forecasts.forecast_plants,):
+    for query in (forecasts.scenario_hourly_weather, forecasts.scenario_model_features, forecasts.scenario_score, forecasts.forecast_plants):
         plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parse_json(") + plan.count("parseJson") == 1

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from heliokit.operators import features
 from heliokit.plans import modeling
+from heliokit.plans.common import merged_readings
 from heliokit.sources.stores import StageStore
 
 
@@ -20,3 +22,10 @@ def test_scaled_rows_are_not_stored_beside_the_features(spark, sf0001, monkeypat
     job(spark, sf0001)
     assert "features" in stored
     assert not [name for name in stored if name.startswith("scaled")]
+
+
+@pytest.mark.parametrize("build", [features.build_features, features.build_features_with_removed])
+def test_what_follows_from_a_row_alone_is_not_moved_with_the_series(spark, sf0001, build):
+    plan = build(merged_readings(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "dayofyear(" in plan[:plan.index("Window")]
+    assert "dayofyear(" not in plan[plan.index("Window"):]
