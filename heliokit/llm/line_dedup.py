@@ -7,7 +7,9 @@ changed word, that takes up at most 1 / PLACE_PARTS of the shorter line.
 Of MAX_EDITS + 1 pieces of a line, some piece i survives with at most i edits before
 it and MAX_EDITS - i after it, so it is found near its place, counted from the nearer
 end. One changed place leaves the first or the last piece whole. Lines that meet under
-a piece are then verified. Everything is built from Spark's own functions.
+a piece are then verified. As a corpus grows, ever more variants of a common line meet
+under each of its pieces, so two small marks of each line tell most of them apart before
+their texts are compared. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -33,11 +35,17 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def level(chars: Column) -> Column:
+    return F.floor(F.log(LEVEL, F.greatest(chars, F.lit(1)))).cast("int")
+
+
+def shortest_with_place(length: Column) -> Column:
+    """The length of the shortest line that can differ in one place only from one of ``length``."""
+    return F.ceil(length * PLACE_PARTS / (PLACE_PARTS + 1))
+
+
 def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
     """Keys under which any two lines that ``nearly_equal`` accepts meet at least once."""
-    def level(chars: Column) -> Column:
-        return F.floor(F.log(LEVEL, F.greatest(chars, F.lit(1)))).cast("int")
-
     def keys(shortest: Column, pieces: list[int]) -> Column:
         """Keys of the pieces, in the sizes for partners of ``shortest`` to ``length`` characters."""
         def of(n: Column) -> Column:
@@ -51,16 +59,47 @@ def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
             return F.array(*out)
         return F.flatten(F.transform(F.sequence(level(shortest), level(length)), of))
 
-    ends = keys(F.least(length - max_edits, F.ceil(length * PLACE_PARTS / (PLACE_PARTS + 1))), sorted({0, max_edits}))
+    ends = keys(F.least(length - max_edits, shortest_with_place(length)), sorted({0, max_edits}))
     return F.array_distinct(F.concat(ends, keys(length - max_edits, list(range(1, max_edits)))) if max_edits > 1 else ends)
 
 
+def odd_letters(line: Column) -> Column:
+    """One bit for each of 64 kinds of characters: whether their number is odd. An edit changes two bits at most."""
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, letter: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)))
+
+
+def end_keys(line: Column, length: Column) -> Column:
+    """Keys of beginnings and ends taken together. Lines that differ in one place only share at least one.
+
+    Of PLACE_PARTS parts of the shorter line the place takes up one at most, and a
+    beginning and an end in whole parts leave out less than two more.
+    """
+    def of(n: Column) -> Column:
+        size = F.floor(F.pow(F.lit(LEVEL), n) / PLACE_PARTS).cast("int")
+        parts = PLACE_PARTS - 2
+        return F.array(*(F.xxhash64(n, F.lit(i), F.substring(line, F.lit(1), size * i),
+                                    F.substring(line, length - size * (parts - i) + 1, size * (parts - i)))
+                         for i in range(parts + 1)))
+    return F.flatten(F.transform(F.sequence(level(shortest_with_place(length)), level(length)), of))
+
+
+def may_be_near(one: str, two: str, max_edits: int) -> Column:
+    """Whether two lines' marks allow that ``nearly_equal`` accepts them, which takes far longer to tell."""
+    changed = F.bit_count(F.col(f"{one}.letters").bitwiseXOR(F.col(f"{two}.letters")))
+    return (changed <= 2 * max_edits) | F.arrays_overlap(f"{one}.ends", f"{two}.ends")
+
+
 def common_prefix(a: Column, b: Column) -> Column:
     """How many characters two texts have in common at the start, found by halving steps."""
-    def longer(n: Column, step: Column) -> Column:
-        fits = n + step <= F.least(F.length(a), F.length(b))
-        return n + F.when(fits & (F.substring(a, n + 1, step) == F.substring(b, n + 1, step)), step).otherwise(0)
-    return F.aggregate(F.array(*(F.lit(1 << k) for k in range(20, -1, -1))), F.lit(0), longer)
+    def within(shortest: Column) -> Column:
+        def longer(n: Column, power: Column) -> Column:
+            step = F.call_function("shiftleft", F.lit(1), power)
+            fits = n + step <= shortest
+            return n + F.when(fits & (F.substring(a, n + 1, step) == F.substring(b, n + 1, step)), step).otherwise(0)
+        powers = F.sequence(F.floor(F.log2(shortest + 1)).cast("int"), F.lit(0), F.lit(-1))
+        return F.aggregate(powers, F.lit(0), longer)
+    return bind(F.least(F.length(a), F.length(b)), within)
 
 
 def between_common_ends(a: Column, b: Column) -> Column:
@@ -73,22 +112,16 @@ def between_common_ends(a: Column, b: Column) -> Column:
     return bind(cut(a, b), lambda e: cut(e["a"], e["b"]))
 
 
-def few_edits(a: Column, b: Column, middle: Column, max_edits: int) -> Column:
-    return (F.abs(F.length(a) - F.length(b)) <= max_edits) & (F.levenshtein(middle["a"], middle["b"], max_edits) >= 0)
-
-
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether two texts are within ``max_edits`` edits. Only what differs between their common ends is compared."""
-    return bind(between_common_ends(a, b), lambda middle: few_edits(a, b, middle, max_edits))
+    """Whether two texts are within ``max_edits`` edits."""
+    return (F.abs(F.length(a) - F.length(b)) <= max_edits) & (F.levenshtein(a, b, max_edits) >= 0)
 
 
 def nearly_equal(a: Column, b: Column, max_edits: int) -> Column:
     """Whether two texts are within ``max_edits`` edits or differ in one place of at most 1 / PLACE_PARTS of the shorter."""
     shorter, longer = F.least(F.length(a), F.length(b)), F.greatest(F.length(a), F.length(b))
-    return ((longer - shorter <= F.greatest(F.lit(max_edits), shorter / PLACE_PARTS))
-            & bind(between_common_ends(a, b), lambda middle: (
-                F.greatest(F.length(middle["a"]), F.length(middle["b"])) * PLACE_PARTS <= shorter)
-                | few_edits(a, b, middle, max_edits)))
+    place = bind(between_common_ends(a, b), lambda middle: F.greatest(F.length(middle["a"]), F.length(middle["b"])) * PLACE_PARTS <= shorter)
+    return within_edits(a, b, max_edits) | ((longer - shorter <= shorter / PLACE_PARTS) & place)
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -124,14 +157,15 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
     texts = (rows.join(places, same(rows, places, ["doc_id", "version"]))
              .select(F.split(text, "\n").alias("all"), F.explode("places").alias("at"))
              .select("at.h1", "at.h2", F.get("all", F.col("at.place")).alias("line")))
-    texts = stored(texts.dropDuplicates(["h1", "h2"]), "met-texts")
+    texts = stored(texts.dropDuplicates(["h1", "h2"])
+                   .select("*", odd_letters(F.col("line")).alias("letters"), end_keys(F.col("line"), length).alias("ends")), "met-texts")
     # Few bytes but many comparisons: a fixed number of partitions keeps Spark from joining them in one task.
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = met.join(texts, ["h1", "h2"]).repartition(parts, "key")
     one, two = met.alias("one"), met.alias("two")
     # Whether any earlier line is near is enough, so each line stops at its first match.
     near = (two.join(one, (F.col("one.key") == F.col("two.key")) & (F.col("one.first") < F.col("two.first"))
-                     & nearly_equal(F.col("one.line"), F.col("two.line"), max_edits), "left_semi")
+                     & may_be_near("one", "two", max_edits) & nearly_equal(F.col("one.line"), F.col("two.line"), max_edits), "left_semi")
             .select("h1", "h2").distinct().withColumn("near", F.lit(True)))
 
     fates = (lines.groupBy("h1", "h2").agg(F.min(first).alias("first"), F.count("*").alias("copies"))

@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from heliokit.llm.line_dedup import MIN_CHARS, drop_repeated_lines, nearly_equal, segment_keys, within_edits
+from heliokit.llm.line_dedup import (MIN_CHARS, drop_repeated_lines, end_keys, may_be_near, nearly_equal, odd_letters, segment_keys,
+                                     within_edits)
 
 
 def distance(a: str, b: str) -> int:
@@ -72,6 +73,37 @@ def test_one_changed_place_is_met_and_found(spark, edits):
         assert r.met or not r.near, (r.a, r.b)
 
 
+def marked(name: str):
+    line = F.col(name)
+    return F.struct(line.alias("line"), odd_letters(line).alias("letters"), end_keys(line, F.length(line)).alias("ends")).alias(name)
+
+
+@pytest.mark.parametrize("edits", [1, 2])
+def test_marks_let_near_lines_through(spark, edits):
+    rng = random.Random(edits)
+    pairs = [("", ""), ("a", ""), ("ab", "ba"), ("😀" * 30, "😀" * 29 + "x")]
+    for _ in range(1500):
+        a = "".join(rng.choice("abcdé 😀") for _ in range(rng.randint(8, 150)))
+        i, n = rng.randrange(len(a)), rng.randint(0, len(a) // 7)
+        b = a[:i] + "".join(rng.choice("abcdé ") for _ in range(rng.randint(0, len(a) // 7))) + a[i + n:]
+        pairs.append((a, b if rng.random() < 0.6 else edited(rng, a, edits)))
+    out = (spark.createDataFrame(pairs, "a string, b string").select(marked("a"), marked("b"))
+           .where(nearly_equal(F.col("a.line"), F.col("b.line"), edits)))
+    assert out.count() > 700
+    assert out.where(~may_be_near("a", "b", edits)).count() == 0
+
+
+def test_marks_tell_variants_of_a_common_line_apart(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefghijklmnopqrst") for _ in range(5)) for _ in range(30)]
+    variants = [" ".join(words[:10] + [rng.choice(words) if rng.random() < 0.4 else w for w in words[10:]]) for _ in range(60)]
+    lines = spark.createDataFrame([(v,) for v in variants], "line string")
+    pairs = lines.select(F.col("line").alias("a")).join(lines.select(F.col("line").alias("b")), F.col("a") < F.col("b"))
+    met = pairs.where(F.arrays_overlap(segment_keys(F.col("a"), F.length("a"), 2), segment_keys(F.col("b"), F.length("b"), 2)))
+    assert met.count() > 1500
+    assert met.select(marked("a"), marked("b")).where(may_be_near("a", "b", 2)).count() < 50
+
+
 def test_a_changed_word_and_short_repeats_go(spark):
     line = "The harbour office opens at nine and closes when the last boat has left."
     rows = [(1, f"{line}\nShort.\n\n \t\nShore."), (2, f"Short.\n{line.replace('office', 'museum')}\n\n \t\nNew."),
