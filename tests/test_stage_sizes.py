@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from heliokit.operators import features
+from heliokit.operators import clean, features
 from heliokit.plans import modeling
 from heliokit.plans.common import merged_readings
+from heliokit.sources import tables
 from heliokit.sources.stores import StageStore
 
 
@@ -29,3 +30,15 @@ def test_what_follows_from_a_row_alone_is_not_moved_with_the_series(spark, sf000
     plan = build(merged_readings(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert "dayofyear(" in plan[:plan.index("Window")]
     assert "dayofyear(" not in plan[plan.index("Window"):]
+
+
+def test_cleaning_and_joining_move_each_table_once(spark, sf0001):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        merged = clean.clean_merge(tables.read_generation(spark, sf0001), tables.read_weather(spark, sf0001))
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert plan.count("Exchange hashpartitioning(") == 2
