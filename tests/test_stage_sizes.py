@@ -42,3 +42,10 @@ def test_cleaning_and_joining_move_each_table_once(spark, sf0001):
     finally:
         spark.conf.set(name, before)
     assert plan.count("Exchange hashpartitioning(") == 2
+
+
+def test_publishing_keeps_no_second_copy_of_the_scaled_rows(spark, sf0001, monkeypatch):
+    copies = []
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self, eager=True: copies.append(self) or self)
+    assert modeling.publish_train_test(spark, sf0001).count() > 0
+    assert not copies
