@@ -296,7 +296,7 @@ def align_tokens(documents: DataFrame, byte_level_path: str, piece_path: str, di
     zeros and ''.
     """
     rows = documents.select(documents["doc_id"].cast("long").alias("doc_id"), documents["text"])
-    stretches = stored(rows.mapInArrow(align(byte_level_path, piece_path, digest), ALIGNED_SCHEMA), "aligned")
+    stretches = stored(rows.mapInArrow(align(byte_level_path, piece_path, digest), ALIGNED_SCHEMA), "aligned", group_rows=4)
     pairs = stored(listed_items(stretches).groupBy("a", "b").agg(F.sum("n").alias("count")), "linked-ids")
     highest = F.max("count").over(Window.partitionBy("b"))
     known = looked_up(stretches, pairs.withColumn("best", (F.col("count") == highest).cast("int")), ["a", "b"],
