@@ -1,11 +1,12 @@
 """Find the phrases of two to five words that occur together more than chance has it.
 
-Words are ranked by frequency. Neighbouring frequent words are counted as pairs of
-ranks, which fall into square tiles. A tile's pairs are its cells: many of them are
-counted by direct addressing in a dense array, few as sorted coordinates. Tiles of all
-texts are added up by their owners, first in shares, so that no owner meets each text.
-Frequent pairs are ranked again and take the place of words, so two of them that
-overlap make a phrase one word longer, up to the longest.
+Frequent words are numbered, and neighbouring ones counted as pairs of numbers, which
+fall into square tiles. A tile's pairs are its cells: many of them are counted by direct
+addressing in a dense array, few as sorted coordinates. The most frequent words are dealt
+out over the tiles, so all tiles hold about as much, and there are never more than a few
+hundred of them: with more words the tiles grow, not their number. Frequent pairs are
+numbered again and take the place of words, so two of them that overlap make a phrase one
+word longer, up to the longest.
 
 Only phrases whose parts are frequent can be frequent themselves, so nothing is
 lost by leaving rare ones out at each step.
@@ -14,7 +15,7 @@ lost by leaving rare ones out at each step.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +32,20 @@ LONGEST = 5
 TOP = 2000
 #: Bytes of text whose words are numbered together.
 STRETCH_BYTES = 4 << 20
-#: Ranks along a tile's side: of words, and of phrases, whose pairs are far more thinly spread.
+#: Tiles along each side of the square of all pairs.
+TILES = 24
+#: Numbers along a tile's side, at least: of words, and of phrases, whose pairs are far more thinly spread.
 WORD_TILE = 1024
 PHRASE_TILE = 4096
 #: Cells of the largest tile that is counted densely, which it is from a sixteenth as many pairs on.
 CELLS = WORD_TILE * WORD_TILE
 DENSE = CELLS // 16
-#: Shares into which a tile's rows are dealt.
-SHARES = 32
+#: Rows with the content of a whole stretch that are held at a time.
+STRETCH_ROWS = 8
 
 WORDS_SCHEMA = "stretch long, lang string, steps array<int>, numbers array<int>, items array<struct<word:string,n:long>>"
 PAIRS_SCHEMA = ("stretch long, steps array<int>, numbers array<int>, "
-                "items array<struct<tile:long,first:int,steps:array<int>,counts:array<long>>>")
-TILE_SCHEMA = "tile long, steps array<int>, counts array<long>"
+                "items array<struct<tile:long,first:int,size:int,cells:binary>>")
 KNOWN_SCHEMA = "stretch long, known array<struct<place:int,id:long>>"
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -110,14 +112,20 @@ def count_pairs(a: np.ndarray, b: np.ndarray, side: int) -> tuple[list[tuple[int
     return blocks, numbers
 
 
-def lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(x) for x in arrays])].astype(np.int32)),
-                                    pa.array(np.concatenate(arrays), kind))
+def pack(cells: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending cells, as the steps from one to the next, and their counts.
+
+    Bytes of the same weight lie side by side: the high ones are mostly zero and take no room.
+    """
+    values = np.stack([np.diff(cells, prepend=0), counts]).astype("<i8")
+    return pa.compress(values.reshape(-1, 1).view(np.uint8).T.tobytes(), "zstd", asbytes=True)
 
 
-def steps_between(cells: np.ndarray) -> np.ndarray:
-    """Ascending cells as the steps from one to the next, which compress well."""
-    return np.diff(cells, prepend=0)
+def unpack(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` cells and counts of ``pack``."""
+    data = np.frombuffer(pa.decompress(packed, 16 * size, "zstd"), np.uint8)
+    steps, counts = np.ascontiguousarray(data.reshape(8, -1).T).view("<i8").reshape(2, -1)
+    return np.cumsum(steps), counts
 
 
 def pair_neighbours(side: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -139,47 +147,42 @@ def pair_neighbours(side: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                     continue
                 blocks, pairs = count_pairs(ranks[follows], ranks[follows + 1], side)
                 tiles, cells, counts = zip(*blocks)
-                first = np.cumsum([0, *map(len, cells[:-1])]).astype(np.int32)
+                sizes = np.array(list(map(len, cells)), np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("stretch")[i:i + 1], listed(np.diff(at[follows], prepend=0).astype(np.int32)), listed(pairs),
-                     listed(structs(tile=np.array(tiles), first=first, steps=lists(list(map(steps_between, cells)), pa.int32()),
-                                    counts=lists(counts, pa.int64())))], names=["stretch", "steps", "numbers", "items"])
+                     listed(structs(tile=np.array(tiles), first=np.cumsum(sizes, dtype=np.int32) - sizes, size=sizes,
+                                    cells=pa.array(map(pack, cells, counts), pa.binary())))],
+                    names=["stretch", "steps", "numbers", "items"])
     return run
 
 
-def add_tiles(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
-    """One row for each tile, with the total counts of its cells, from rows in the order of their tiles."""
+def add_tiles(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each tile with its cells and their total counts, from rows in the order of their tiles."""
     tile, parts, pending, limit = None, [], 0, 2 * CELLS
 
     def total():
         return count_cells(*map(np.concatenate, zip(*parts)), side=side)
 
-    def as_batch():
-        cells, counts = total()
-        return pa.RecordBatch.from_arrays([pa.array([tile]), listed(steps_between(cells).astype(np.int32)), listed(counts)],
-                                          names=["tile", "steps", "counts"])
     for batch in batches:
-        for i, new in enumerate(batch.column("tile").to_pylist()):
+        for new, size, packed in zip(*(batch.column(c).to_pylist() for c in ("tile", "size", "cells"))):
             if new != tile and parts:
-                yield as_batch()
+                yield tile, *total()
                 parts, pending, limit = [], 0, 2 * CELLS
             tile = new
-            parts.append((np.cumsum(batch.column("steps")[i].values.to_numpy()), batch.column("counts")[i].values.to_numpy()))
-            pending += len(parts[-1][0])
+            parts.append(unpack(packed, size))
+            pending += size
             if pending > limit:
                 parts = [total()]
                 pending = len(parts[0][0])
                 limit = 2 * max(CELLS, pending)
     if parts:
-        yield as_batch()
+        yield tile, *total()
 
 
 def frequent_pairs(min_count: int, side: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The pairs of ranks that occur ``min_count`` times or more, from the total counts of tiles."""
+    """The pairs of numbers that occur ``min_count`` times or more, from rows in the order of their tiles."""
     def run(batches):
-        for batch in add_tiles(batches, side):
-            tile = batch.column("tile")[0].as_py()
-            cells, counts = np.cumsum(batch.column("steps")[0].values.to_numpy()), batch.column("counts")[0].values.to_numpy()
+        for tile, cells, counts in add_tiles(batches, side):
             cells, counts = cells[counts >= min_count], counts[counts >= min_count]
             yield pa.RecordBatch.from_arrays(
                 [pa.array((tile >> 32) * side + cells // side), pa.array((tile & 0xFFFFFFFF) * side + cells % side),
@@ -192,15 +195,15 @@ def find_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cells = ids = np.zeros(0, np.int64)
     tile = None
     for batch in batches:
-        rows = zip(*(batch.column(c).to_pylist() for c in ("tile", "stretch", "first")))
-        for i, (new, stretch, first) in enumerate(rows):
+        rows = zip(*(batch.column(c).to_pylist() for c in ("tile", "stretch", "first", "size", "cells")))
+        for i, (new, stretch, first, size, packed) in enumerate(rows):
             if stretch is None:
                 frequent = batch.column("frequent")[i].values
                 cells, ids = (frequent.field(c).to_numpy() for c in ("cell", "id"))
                 order = np.argsort(cells)
                 cells, ids, tile = cells[order], ids[order], new
             elif new == tile:
-                own = np.cumsum(batch.column("steps")[i].values.to_numpy())
+                own, _ = unpack(packed, size)
                 at = np.minimum(np.searchsorted(cells, own), len(cells) - 1)
                 met = np.flatnonzero(cells[at] == own)
                 yield pa.RecordBatch.from_arrays(
@@ -208,25 +211,30 @@ def find_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["stretch", "known"])
 
 
-def ranked(phrases: DataFrame, label: str) -> DataFrame:
-    """The phrases with their rank by frequency, from 0, as ``id``."""
+def numbered(phrases: DataFrame, label: str, least_side: int) -> tuple[DataFrame, int]:
+    """The phrases with a number of their own as ``id``, and how many numbers lie along a tile's side.
+
+    By frequency, phrases go to the tiles in turn.
+    """
     order = [F.desc("f"), F.col("lang"), F.col("phrase")]
     dealt = stored(phrases.repartitionByRange(*order).sortWithinPartitions(*order)
                    .withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id() % (1 << 33)}), label)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (dealt.groupBy("part").agg(F.count("*").alias("rows"))
                .select("part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset")))
-    return dealt.join(offsets, "part").withColumn("id", F.col("offset") + F.col("row")).drop("part", "row", "offset")
+    side = max(least_side, -(-dealt.count() // TILES))
+    rank = F.col("offset") + F.col("row")
+    return (dealt.join(offsets, "part").withColumn("id", rank % TILES * side + F.floor(rank / TILES))
+            .drop("part", "row", "offset")), side
 
 
 def known_pairs(tiles: DataFrame, pairs: DataFrame, side: int) -> DataFrame:
     """The stretches whose tiles hold frequent pairs, each with the places and ids of these."""
-    cell = (F.col("a") % side * side + F.col("b") % side).cast("int").alias("cell")
+    cell = (F.col("a") % side * side + F.col("b") % side).alias("cell")
     frequent = (pairs.groupBy((F.shiftleft(F.floor(F.col("a") / side), 32) + F.floor(F.col("b") / side)).alias("tile"))
-                .agg(F.collect_list(F.struct(cell, "id")).alias("frequent"))
-                .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
-    return (tiles.select("tile", "share", "stretch", "first", "steps").unionByName(frequent, allowMissingColumns=True)
-            .repartition("tile", "share").sortWithinPartitions("share", "tile", F.asc_nulls_first("stretch"))
+                .agg(F.collect_list(F.struct(cell, "id")).alias("frequent")))
+    return (tiles.unionByName(frequent, allowMissingColumns=True)
+            .repartition("tile").sortWithinPartitions("tile", F.asc_nulls_first("stretch"))
             .mapInArrow(find_known, KNOWN_SCHEMA).groupBy("stretch").agg(F.flatten(F.collect_list("known")).alias("known")))
 
 
@@ -237,26 +245,27 @@ def frequent_phrases(documents: DataFrame, min_count: int, longest: int) -> tupl
     also a and b, the ids of the phrases without their last and their first word.
     """
     texts = documents.select(F.coalesce(documents["lang"].cast("string"), F.lit("und")).alias("lang"), documents["text"])
-    stretches = stored(texts.mapInArrow(number_words, WORDS_SCHEMA), "words")
+    stretches = stored(texts.mapInArrow(number_words, WORDS_SCHEMA), "words", group_rows=STRETCH_ROWS)
     words = stored(listed_items(stretches).groupBy("lang", F.col("word").alias("phrase")).agg(F.sum("n").alias("f")), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    levels = [ranked(words.where(F.col("f") >= min_count), "phrases-1")]
+    level, side = numbered(words.where(F.col("f") >= min_count), "phrases-1", WORD_TILE)
+    levels = [level]
     stretches = looked_up(stretches, levels[0].select("lang", F.col("phrase").alias("word"), "id"), ["lang", "word"],
                           F.when(F.col("id").isNotNull(), F.struct("place", "id")))
     for size in range(2, longest + 1):
-        side = WORD_TILE if size == 2 else PHRASE_TILE
         stretches = stored(stretches.select("stretch", "steps", "numbers", "known").mapInArrow(pair_neighbours(side), PAIRS_SCHEMA),
-                           f"pairs-{size}", batch_rows=8)
-        tiles = listed_items(stretches).withColumn("share", F.pmod("stretch", F.lit(SHARES)).cast("int"))
-        pairs = (tiles.repartition("tile", "share").sortWithinPartitions("tile").select("tile", "steps", "counts")
-                 .mapInArrow(partial(add_tiles, side=side), TILE_SCHEMA).repartition("tile").sortWithinPartitions("tile")
+                           f"pairs-{size}", batch_rows=STRETCH_ROWS, group_rows=STRETCH_ROWS)
+        tiles = listed_items(stretches).drop("place")
+        pairs = (tiles.select("tile", "size", "cells").repartition("tile").sortWithinPartitions("tile")
                  .mapInArrow(frequent_pairs(min_count, side), "a long, b long, f long"))
         first = levels[-1].select(F.col("id").alias("a"), "lang", F.col("phrase").alias("first"))
         rest = levels[-1].select(F.col("id").alias("b"), F.substring_index("phrase", " ", -1).alias("last"))
-        levels.append(ranked(pairs.join(first, "a").join(rest, "b")
-                             .select("lang", F.concat_ws(" ", "first", "last").alias("phrase"), "f", "a", "b"), f"phrases-{size}"))
+        level, next_side = numbered(pairs.join(first, "a").join(rest, "b").select(
+            "lang", F.concat_ws(" ", "first", "last").alias("phrase"), "f", "a", "b"), f"phrases-{size}", PHRASE_TILE)
+        levels.append(level)
         if size < longest:
-            stretches = stretches.join(known_pairs(tiles, levels[-1], side), "stretch")
+            stretches = stretches.join(known_pairs(tiles, level, side), "stretch")
+        side = next_side
     return levels, totals
 
 

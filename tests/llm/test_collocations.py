@@ -71,6 +71,19 @@ def test_pairs_are_counted_alike_in_dense_and_sparse_tiles(monkeypatch, side):
         assert [pairs[i][:2] for i in numbers.tolist()] == list(zip(a.tolist(), b.tolist()))
 
 
+def test_more_words_make_larger_tiles_but_not_more(spark):
+    words = spark.range(60_000).selectExpr("'en' lang", "concat('w', id) phrase", "id f")
+    level, side = module.numbered(words, "many-words", module.WORD_TILE)
+    ids = np.array([r.id for r in level.select("id").collect()])
+    assert len(set(ids.tolist())) == 60_000
+    assert np.bincount(ids // side).tolist() == [60_000 // module.TILES] * module.TILES
+
+
+def test_packed_cells_come_back():
+    cells, counts = np.array([0, 7, 1 << 40]), np.array([1, 1 << 33, 2])
+    assert [x.tolist() for x in module.unpack(module.pack(cells, counts), 3)] == [cells.tolist(), counts.tolist()]
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
