@@ -49,3 +49,17 @@ def test_publishing_keeps_no_second_copy_of_the_scaled_rows(spark, sf0001, monke
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self, eager=True: copies.append(self) or self)
     assert modeling.publish_train_test(spark, sf0001).count() > 0
     assert not copies
+
+
+@pytest.mark.parametrize("job", [modeling.actual_vs_predicted])
+def test_scoring_stores_no_measures_that_it_does_not_use(spark, sf0001, monkeypatch, job):
+    columns, table = {}, StageStore.table
+
+    def recorded(self, name, *args, **kwargs):
+        rows = table(self, name, *args, **kwargs)
+        columns[name] = set(rows.columns)
+        return rows
+    monkeypatch.setattr(StageStore, "table", recorded)
+    assert job(spark, sf0001).count() > 0
+    assert "IRRADIATION" in columns["features"]
+    assert not columns["features"] & {"DC_POWER", "DAILY_YIELD", "TOTAL_YIELD"}
