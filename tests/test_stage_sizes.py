@@ -51,7 +51,7 @@ def test_publishing_keeps_no_second_copy_of_the_scaled_rows(spark, sf0001, monke
     assert not copies
 
 
-@pytest.mark.parametrize("job", [modeling.actual_vs_predicted])
+@pytest.mark.parametrize("job", [modeling.actual_vs_predicted, modeling.score_holdout_rows])
 def test_scoring_stores_no_measures_that_it_does_not_use(spark, sf0001, monkeypatch, job):
     columns, table = {}, StageStore.table
 
