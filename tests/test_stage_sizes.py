@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from heliokit import schemas
 from heliokit.operators import clean, features
-from heliokit.plans import modeling
+from heliokit.plans import modeling, readings
 from heliokit.plans.common import merged_readings
 from heliokit.sources import tables
 from heliokit.sources.stores import StageStore
@@ -63,3 +64,15 @@ def test_scoring_stores_no_measures_that_it_does_not_use(spark, sf0001, monkeypa
     assert job(spark, sf0001).count() > 0
     assert "IRRADIATION" in columns["features"]
     assert not columns["features"] & {"DC_POWER", "DAILY_YIELD", "TOTAL_YIELD"}
+
+
+def test_logger_files_are_parsed_once_for_rejects_and_merge(spark, tmp_path, monkeypatch):
+    key = [("2020-06-01 10:00:00", 1, "a"), ("no time", 1, "a")]
+    for name, measures in (("generation", schemas.GEN_MEASURES), ("weather", schemas.WEATHER_MEASURES)):
+        rows = [k + (0.5,) * len(measures) for k in key]
+        spark.createDataFrame(rows, ["DATE_TIME", "PLANT_ID", "SOURCE_KEY", *measures]).write.csv(f"{tmp_path}/{name}", header=True)
+    sources, merge = [], clean.clean_merge
+    monkeypatch.setattr(clean, "clean_merge", lambda *raw: sources.extend(f for df in raw for f in df.inputFiles()) or merge(*raw))
+    merged = readings.merge_csv_readings(spark, f"{tmp_path}/generation", f"{tmp_path}/weather", f"{tmp_path}/out")
+    assert merged.count() == 1
+    assert sources and all(f.endswith(".parquet") for f in sources)
