@@ -76,3 +76,9 @@ def test_logger_files_are_parsed_once_for_rejects_and_merge(spark, tmp_path, mon
     merged = readings.merge_csv_readings(spark, f"{tmp_path}/generation", f"{tmp_path}/weather", f"{tmp_path}/out")
     assert merged.count() == 1
     assert sources and all(f.endswith(".parquet") for f in sources)
+
+
+def test_series_are_dealt_out_in_the_order_of_their_plants(spark, sf0001):
+    plan = features.build_features_with_removed(merged_readings(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(PLANT_ID" in plan
+    assert "hashpartitioning(PLANT_ID" not in plan[:plan.index("rangepartitioning(PLANT_ID")]
