@@ -63,6 +63,16 @@ def between_days(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return stored.where(F.col("reading_date").between(F.lit(days[0]), F.lit(days[1])) if days[0] else F.lit(False))
 
 
+def unknown_rows(delivered: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Each distinct row of ``delivered`` that is not ``stored``, found by moving either table once."""
+    names = delivered.columns
+    rows = delivered.withColumn("known", F.lit(False))
+    if stored is not None:
+        rows = rows.unionByName(between_days(stored, delivered).select(*names, F.lit(True).alias("known")))
+    return (rows.repartition("DATE_TIME", "PLANT_ID").groupBy(*names).agg(F.bool_or("known").alias("known"))
+            .where("not known").select(*names))
+
+
 def pair_delivery(generation_raw: DataFrame, weather_raw: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Add a delivery of raw readings to the pair store at ``path``.
 
@@ -71,15 +81,14 @@ def pair_delivery(generation_raw: DataFrame, weather_raw: DataFrame, path: str)
     """
     spark = generation_raw.sparkSession
     last = current_version(spark, path)
+    weather_raw = clean.rename_columns(weather_raw, {"SOURCE_KEY": "WEATHER_SENSOR_KEY"})
     new = {}
     old = {}
-    for name, rows, schema in (("generation", clean.clean_generation(generation_raw), READINGS),
-                               ("weather", clean.clean_weather(weather_raw), WEATHER)):
-        names = schema.fieldNames()
-        cleaned = write_version(rows.select(*names), f"{path}/delivered-{name}", last + 1)
+    for name, raw, measures, schema in (("generation", generation_raw, schemas.GEN_MEASURES, READINGS),
+                                        ("weather", weather_raw, schemas.WEATHER_MEASURES, WEATHER)):
+        delivered = clean.drop_nulls(clean.valid_time_rows(raw), measures).select(*schema.fieldNames())
         old[name] = read_versions(spark, f"{path}/{name}", schema, last)
-        unknown = cleaned.join(between_days(old[name], cleaned).select(*names), names, "left_anti").select(*names)
-        new[name] = write_version(unknown, f"{path}/{name}", last + 1)
+        new[name] = write_version(unknown_rows(delivered, old[name] if last else None), f"{path}/{name}", last + 1)
     known = {name: between_days(old[name], new[other]).drop("version", "reading_date")
              for name, other in (("generation", "weather"), ("weather", "generation"))}
     merged = (clean.weather_join(new["generation"], known["weather"].unionByName(new["weather"]))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from heliokit import schemas
-from heliokit.operators import clean, features
+from heliokit.operators import clean, features, pairing
 from heliokit.plans import modeling, readings
 from heliokit.plans.common import merged_readings
 from heliokit.sources import tables
@@ -82,3 +84,17 @@ def test_series_are_dealt_out_in_the_order_of_their_plants(spark, sf0001):
     plan = features.build_features_with_removed(merged_readings(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning(PLANT_ID" in plan
     assert "hashpartitioning(PLANT_ID" not in plan[:plan.index("rangepartitioning(PLANT_ID")]
+
+
+def test_pair_store_keeps_no_second_copy_of_a_delivery(spark, sf0001, tmp_path):
+    pairing.pair_delivery(tables.read_generation(spark, sf0001), tables.read_weather(spark, sf0001), str(tmp_path))
+    assert sorted(os.listdir(tmp_path)) == ["generation", "merged", "weather"]
+
+
+def test_new_rows_are_found_by_moving_them_once(spark):
+    def rows(*powers):
+        return spark.createDataFrame([(1, p) for p in powers], "PLANT_ID long, AC_POWER double").selectExpr(
+            "timestamp_ntz'2020-06-01 10:00:00' as DATE_TIME", "*", "date'2020-06-01' as reading_date")
+    new = pairing.unknown_rows(rows(1.0, 2.0, 2.0, 3.0).drop("reading_date"), rows(1.0, 4.0))
+    assert sorted(r.AC_POWER for r in new.collect()) == [2.0, 3.0]
+    assert new._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
