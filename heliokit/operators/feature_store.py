@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from heliokit import schemas
 from heliokit.operators import features
-from heliokit.operators.pairing import current_version, make_current, pair_delivery, read_versions, write_version
+from heliokit.operators.pairing import current_version, make_current, pair_delivery, read_versions
 from heliokit.sources.stores import write_table
 
 #: Rows before a reading on which its features depend.
@@ -76,9 +76,10 @@ def update_features(generation_raw: DataFrame, weather_raw: DataFrame, path: str
     stored = rows_of(spark, path, open_days).select(*names)
     series = features.rolling_mean(features.lag_features(stored.unionByName(rows.select(*names))))
     changed = (series.withColumn("reading_date", F.to_date("DATE_TIME"))
-               .join(open_days.where("changes").select(*DAY), DAY, "left_semi").select(*schemas.FEATURE_COLUMNS))
-    written = write_version(changed, f"{path}/series", new)
-    fresh = (written.groupBy("PLANT_ID", "SOURCE_KEY", F.to_date("DATE_TIME").alias("reading_date"))
+               .join(open_days.where("changes").select(*DAY), DAY, "left_semi").select(*schemas.FEATURE_COLUMNS, "reading_date"))
+    # They are read by inverter, so they stay as the series have them; sorting them into days would compute them twice.
+    write_table(changed, f"{path}/series/version={new}")
+    fresh = (spark.read.schema(changed.schema).parquet(f"{path}/series/version={new}").groupBy(*DAY)
              .agg(F.lit(new).cast("long").alias("version"), F.count("*").alias("rows")))
     write_table(days.join(fresh, DAY, "left_anti").unionByName(fresh), f"{path}/days/{new}")
     make_current(spark, path, new)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,3 +48,8 @@ def test_only_days_that_a_row_reaches_are_written_again(spark, tmp_path):
     assert sorted((r.SOURCE_KEY, r.reading_date.day) for r in days.collect()) == [("a", 3), ("a", 4), ("a", 5)]
     whole = features.build_features(clean.clean_merge(gen("ab", range(1, 11)).union(gen("a", [3], 7.0)), wea))
     assert_same_rows(feature_store.read_features(spark, path), whole.toPandas())
+
+
+def test_series_are_written_as_they_are_computed(spark, sf0001, tmp_path):
+    feature_store.update_features(tables.read_generation(spark, sf0001), tables.read_weather(spark, sf0001), str(tmp_path))
+    assert not [name for name in os.listdir(f"{tmp_path}/series/version=1") if name.startswith("reading_date=")]
